@@ -1,0 +1,15 @@
+import pytest
+
+from quoteflow.plans import ticks as P
+from quoteflow.plans.reference_sql import reference_sql
+from tests.oracle import assert_same, duck
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_board_history_matches_reference(spark, folder):
+    import os
+    from tests.conftest import data_root
+    path = os.path.join(data_root(), folder)
+    n = assert_same(P.board_history(spark, path), duck(path), reference_sql("board_history"),
+                    ["feed", "coin_id", "bucket_start"])
+    assert n > 0
