@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.operators import board as B
+from quoteflow.operators import quality as Q
 from quoteflow.operators import ticks as T
 from quoteflow.sources import read_table
 
@@ -71,3 +73,41 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def lookback_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks of the 245 minutes up to the start-up instant."""
     return T.lookback_ticks(_ticks(spark, folder), LOOKBACK_AS_OF, minutes=245)
+
+
+def tick_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late ticks arrive per feed and coin, and how many arrive out of order."""
+    return Q.tick_arrival_lag(_ticks(spark, folder))
+
+
+def symbol_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tick symbols and coin ids checked against the coin dimension."""
+    return Q.symbol_mismatch_report(_ticks(spark, folder), read_table(spark, folder, "coins"))
+
+
+def cross_feed_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How far feeds disagree on each coin's five-minute price."""
+    return Q.cross_feed_spread(_ticks(spark, folder))
+
+
+def late_bucket_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute prices changed by ticks arriving after the step closed."""
+    return Q.late_bucket_revisions(_ticks(spark, folder))
+
+
+def price_change_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 5th/50th/95th percentiles of five-minute changes per coin."""
+    board = B.board_history(_ticks(spark, folder)).where("pct_change IS NOT NULL")
+    return Q.value_quantiles(board, "coin_id", "pct_change", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
+def forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median/90th/99th percentiles of absolute forecast errors per coin."""
+    board = B.board_history(_ticks(spark, folder)).where("prediction_error IS NOT NULL")
+    errors = board.select("coin_id", F.abs("prediction_error").alias("abs_error"))
+    return Q.value_quantiles(errors, "coin_id", "abs_error", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def active_snapshots_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct feed snapshots each coin appears in."""
+    return Q.active_snapshots_approx(_ticks(spark, folder))
