@@ -30,23 +30,21 @@ def _arrival_desc() -> list[Column]:
     return [F.col("inserted_at").desc(), F.col("doc_id").desc()]
 
 
-def retained(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
-    """Documents each feed holds after all inserts under the eviction rule.
-
-    Both rank filters are top-k per feed, which Spark evaluates with a partial
-    group limit before the shuffle, so a feed with many documents costs
-    ``k`` rows per task, not its whole history.
+def retain_latest(rows: DataFrame, key: str, text: str, arrival: list[Column], cap: int = HISTORY_CAP) -> DataFrame:
+    """Rows a key holds after all inserts under the evict-then-insert rule.
+
+    ``arrival`` lists descending sort columns, newest arrival first.  The
+    newest arrival always stays; of the others, the ``cap - 1`` with the
+    greatest ``text`` (ties: later arrival).  Both rank filters are top-k per
+    key, which Spark evaluates with a partial group limit before the
+    shuffle, so a key with many rows costs ``k`` rows per task.
     """
-    d = distinct_docs(docs)
-    by_arrival = Window.partitionBy("feed").orderBy(*_arrival_desc())
-    by_text = Window.partitionBy("feed").orderBy(F.col("timestamp").desc(), *_arrival_desc())
-    newest = d.withColumn("_rk", F.row_number().over(by_arrival)).where("_rk = 1").drop("_rk")
-    top = d.withColumn("_rk", F.row_number().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
-    cand = (
-        top.unionByName(newest).dropDuplicates(["doc_id"])
-        .withColumn("_newest", F.row_number().over(by_arrival) == 1)
-    )
-    others = Window.partitionBy("feed", "_newest").orderBy(F.col("timestamp").desc(), *_arrival_desc())
+    by_arrival = Window.partitionBy(key).orderBy(*arrival)
+    by_text = Window.partitionBy(key).orderBy(F.col(text).desc(), *arrival)
+    newest = rows.withColumn("_rk", F.row_number().over(by_arrival)).where("_rk = 1").drop("_rk")
+    top = rows.withColumn("_rk", F.row_number().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
+    cand = top.unionByName(newest).distinct().withColumn("_newest", F.row_number().over(by_arrival) == 1)
+    others = Window.partitionBy(key, "_newest").orderBy(F.col(text).desc(), *arrival)
     return (
         cand.withColumn("_rk", F.row_number().over(others))
         .where(F.col("_newest") | (F.col("_rk") <= cap - 1))
@@ -54,6 +52,11 @@ def retained(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
     )
 
 
+def retained(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
+    """Documents each feed holds after all inserts (repeated doc_id rows once)."""
+    return retain_latest(distinct_docs(docs), "feed", "timestamp", _arrival_desc(), cap)
+
+
 def with_epoch(docs: DataFrame) -> DataFrame:
     return docs.withColumn("epoch_s", epoch_of_text("timestamp"))
 
