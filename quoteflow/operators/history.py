@@ -295,3 +295,16 @@ def recent_snapshots(docs: DataFrame, n: int = 2) -> DataFrame:
 def history_upsert_rows(docs: DataFrame) -> DataFrame:
     return distinct_docs(docs).select(
         "doc_id", "feed", "source", "inserted_at", "timestamp", F.size("quotes").alias("n_quotes"))
+
+
+def wide_snapshots(docs: DataFrame, feeds: DataFrame, coins: DataFrame, slugs: list[str]) -> DataFrame:
+    """Documents as wide rows: one nullable (symbol, price) struct column per tracked slug.
+
+    ``slugs`` is the bounded list of tracked slugs (the pivot values); a column
+    is null where the document has no entry for that coin or the feed does
+    not track it.
+    """
+    long = scan_history(docs, feeds, coins)
+    entry = F.when(F.col("symbol").isNotNull() | F.col("price").isNotNull(),
+                   F.struct(F.col("symbol"), F.col("price")))
+    return long.groupBy("doc_id", "feed", "timestamp").pivot("slug", slugs).agg(F.first(entry))

@@ -89,3 +89,11 @@ def forecast_records(spark: SparkSession, folder: str) -> DataFrame:
 def asset_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Usable points per feed and tracked coin in retained history."""
     return H.asset_coverage(_docs(spark, folder), *_dims(spark, folder))
+
+
+def wide_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """History documents folded into wide rows, one struct column per tracked coin."""
+    from quoteflow.sources.messages import tracked_slugs
+
+    feeds, coins = _dims(spark, folder)
+    return H.wide_snapshots(_docs(spark, folder), feeds, coins, tracked_slugs(feeds, coins))
