@@ -36,7 +36,11 @@ def priced_series(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
     Carries snapshot_no, the feed's previous snapshot step, the step offset
     ``x`` from the feed's first snapshot and the feed's snapshot count.
     """
-    res = resample(ticks, step_s, with_counts=False)
+    return series_from_resampled(resample(ticks, step_s, with_counts=False))
+
+
+def series_from_resampled(res: DataFrame) -> DataFrame:
+    """The sparse series of ``priced_series`` from already resampled prices."""
     snaps = number_snapshots(res)
     return (
         res.select("feed", "coin_id", "bucket", "price")
@@ -53,7 +57,11 @@ def board_rows(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS) ->
     for one step after it; next_prediction is the forecast made now.
     Also returns ``snapshot_no``, ``n_snapshots`` and ``bucket`` for callers.
     """
-    series = priced_series(ticks, step_s)
+    return board_rows_from_series(priced_series(ticks, step_s), cap, step_s)
+
+
+def board_rows_from_series(series: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS) -> DataFrame:
+    """Board rows from a sparse priced series (see ``priced_series``)."""
     fits = rolling_step_fits(series, cap, prefixes=("cur_", "prev_"))
     by_coin = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no")
     prev_x = F.col("prev_bucket") - F.col("origin")
