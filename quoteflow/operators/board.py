@@ -156,12 +156,34 @@ def forecast_backtest(board: DataFrame) -> DataFrame:
 
 
 def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS) -> DataFrame:
-    """Every snapshot's refit for every coin of the feed, over the dense grid."""
-    grid = dense_grid(resample(ticks, step_s, with_counts=False)).withColumn(
-        "x", F.col("bucket") - F.col("origin"))
-    fits = rolling_step_fits(grid, cap, prefixes=("cur_",))
+    """Every snapshot's refit for every coin of the feed (snapshots x coins rows).
+
+    A coin's window content only changes at *events*: a priced snapshot
+    (a point enters) and the snapshot ``cap`` steps after it (the point
+    leaves).  Window sums are computed on the sparse event rows (at most
+    twice the priced points) and carried forward over the dense grid with a
+    running ``last`` frame, which Spark evaluates incrementally, so the dense
+    grid never pays for a ``cap``-row frame per row.
+    """
+    res = resample(ticks, step_s, with_counts=False)
+    series = series_from_resampled(res).select("feed", "coin_id", "snapshot_no", "x", "price")
+    leaves = series.select("feed", "coin_id", (F.col("snapshot_no") + cap).alias("snapshot_no"))
+    events = (
+        series.unionByName(leaves, allowMissingColumns=True)
+        .groupBy("feed", "coin_id", "snapshot_no")
+        .agg(F.max("x").alias("x"), F.max("price").alias("price"))
+    )
+    sums = rolling_step_fits(events, cap, prefixes=("cur_",))
+    carried = ["cur_n", "cur_sx", "cur_sxx", "cur_sy", "cur_sxy"]
+    at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"))
+    grid = dense_grid(res).withColumn("x", F.col("bucket") - F.col("origin")).join(
+        at_events, ["feed", "coin_id", "snapshot_no"], "left")
+    running = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no").rowsBetween(
+        Window.unboundedPreceding, 0)
+    filled = grid.withColumn("_w", F.last("_w", ignorenulls=True).over(running))
+    filled = filled.select("*", *[F.coalesce(F.col(f"_w.{c}"), F.lit(0)).alias(c) for c in carried])
     cols = step_fit_columns("cur_", F.col("origin"), step_s)
-    return fits.select(
+    return filled.select(
         "feed", "coin_id", bucket_start("bucket", step_s).alias("bucket_start"),
         cols["n_points"].alias("n_points"),
         cols["mean_epoch"].alias("mean_epoch"),
