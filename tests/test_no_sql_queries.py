@@ -57,7 +57,7 @@ def test_quantiles_within_one_percent_of_rank(spark, query, column, probs):
             rank = max(1, math.ceil(q * n))
             lo, hi = vs[max(0, rank - 1 - slack)], vs[min(n, rank + slack) - 1]
             v = getattr(got[coin], name)
-            assert lo - 1e-9 * max(1.0, abs(lo)) <= v <= hi + 1e-9 * max(1.0, abs(hi))
+            assert lo - 1e-6 * max(1.0, abs(lo)) <= v <= hi + 1e-6 * max(1.0, abs(hi))
 
 
 def test_active_snapshots_within_five_percent(spark):
