@@ -88,8 +88,13 @@ def board_history(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS)
 
 
 def latest_board(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS) -> DataFrame:
-    """The board on show now: board rows at each feed's latest snapshot."""
-    rows = board_rows(ticks, cap, step_s)
+    """The board on show now: board rows at each feed's latest snapshot.
+
+    Only the feed's last ``cap + 1`` snapshots reach the windows: the two
+    forecasts and the previous price of the latest snapshot need no more.
+    """
+    series = priced_series(ticks, step_s).where(F.col("snapshot_no") >= F.col("n_snapshots") - cap)
+    rows = board_rows_from_series(series, cap, step_s)
     return rows.where(F.col("snapshot_no") == F.col("n_snapshots")).select(*BOARD_COLUMNS)
 
 

@@ -45,21 +45,6 @@ def predict_at(mean_x: Column, mean_y: Column, slope: Column, x_target: Column)
     return mean_y + F.coalesce(slope, F.lit(0.0)) * (x_target - mean_x)
 
 
-def window_sums(x: Column, y: Column, frame: Window, prefix: str) -> dict[str, Column]:
-    """Count and sums of a series over a window frame; nulls in ``y`` are skipped.
-
-    ``x`` must be a small integer offset so that the bigint sums are exact.
-    """
-    xp = F.when(y.isNotNull(), x)
-    return {
-        f"{prefix}n": F.count(y).over(frame),
-        f"{prefix}sx": F.sum(xp).over(frame),
-        f"{prefix}sxx": F.sum(xp * xp).over(frame),
-        f"{prefix}sy": F.sum(y).over(frame),
-        f"{prefix}sxy": F.sum(xp.cast("double") * y).over(frame),
-    }
-
-
 def line_from_sums(n: Column, sx: Column, sxx: Column, sy: Column, sxy: Column) -> tuple[Column, Column, Column]:
     """(mean_x, mean_y, slope) from window sums; slope null for one distinct x."""
     var_term = n * sxx - sx * sx  # exact: bigint
@@ -74,26 +59,39 @@ def rolling_step_fits(series: DataFrame, cap: int = 50, prefixes: tuple[str, ...
     """Window sums of each coin's priced steps over a feed's last ``cap`` snapshots.
 
     ``series`` has feed, coin_id, snapshot_no, x (the step offset from the
-    feed's origin) and price.  The frame is a RANGE over ``snapshot_no`` so a
-    sparse series (only priced steps) still counts snapshots, not rows:
+    feed's origin) and price (null where unpriced).  The frames are RANGEs
+    over ``snapshot_no``, so a sparse series (only priced steps) still counts
+    snapshots, not rows:
 
     * ``cur_`` sums cover snapshots ``[s - cap + 1, s]``;
     * ``prev_`` sums cover ``[s - cap, s - 1]``, the window of the feed's
       preceding snapshot.
 
+    The integer sums (count, x, x squared) are differences of two running
+    sums, which Spark evaluates incrementally and which are exact in bigint.
+    The price sums use sliding frames, which add the window's prices
+    directly, so no rounding from long running totals enters the fit.
     Windows are partitioned by (feed, coin_id); each partition holds at most
     one row per five-minute step.
     """
     order = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no")
-    frames = {
-        "cur_": order.rangeBetween(-(cap - 1), 0),
-        "prev_": order.rangeBetween(-cap, -1),
-    }
-    out = series
+    priced = F.col("price").isNotNull()
+    x = F.when(priced, F.col("x"))
+    ints = {"n": F.when(priced, F.lit(1)).cast("bigint"), "sx": x, "sxx": x * x}
+    doubles = {"sy": F.col("price"), "sxy": x.cast("double") * F.col("price")}
+    bounds = {"cur_": (0, -cap), "prev_": (-1, -cap - 1)}
+    cols = []
     for p in prefixes:
-        for name, c in window_sums(F.col("x"), F.col("price"), frames[p], p).items():
-            out = out.withColumn(name, c)
-    return out
+        hi, lo = bounds[p]
+        for name, term in ints.items():
+            upto_hi = F.sum(term).over(order.rangeBetween(Window.unboundedPreceding, hi))
+            upto_lo = F.sum(term).over(order.rangeBetween(Window.unboundedPreceding, lo))
+            cols.append((F.coalesce(upto_hi, F.lit(0)) - F.coalesce(upto_lo, F.lit(0))).alias(f"{p}{name}"))
+        frame = order.rangeBetween(lo + 1, hi)
+        for name, term in doubles.items():
+            cols.append(F.sum(term).over(frame).alias(f"{p}{name}"))
+    # One select, so every frame is evaluated by one window operator over one sorted partition.
+    return series.select("*", *cols)
 
 
 def step_prediction(prefix: str, x_target: Column) -> Column:
