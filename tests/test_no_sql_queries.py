@@ -187,3 +187,43 @@ def test_wide_snapshots_round_trip_to_scan(spark, sf001):
     scan = history_plans.scan_history(spark, sf001).where("symbol IS NOT NULL OR price IS NOT NULL")
     want = sorted((r.doc_id, r.slug, r.symbol, r.price) for r in scan.collect())
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.1"])
+def test_stream_history_equals_step_by_step_eviction(spark, name):
+    path = folder(name)
+    con = duck(path)
+    seeds = con.sql(f"SELECT DISTINCT feed, run_end, snapshot_ts FROM ({reference_sql('backfill_history_load')})")
+    arrivals = [(f, epoch_us, 0, ts, -1, "backfill", ts, None, run_end)
+                for f, run_end, ts in seeds.fetchall()
+                for epoch_us in [int(run_end.timestamp() * 1_000_000)]]
+    for m in _good_messages(path):
+        at = int(m["timestamp"].timestamp() * 1_000_000)
+        arrivals.append((m["feed"], at, 1, "", m["offset"], "stream", m["obj"]["timestamp"],
+                         (m["partition"], m["offset"]), None))
+    held = {}
+    for a in sorted(arrivals, key=lambda a: (a[0], a[1], a[2], a[3], a[4])):
+        h = held.setdefault(a[0], [])
+        if len(h) >= 50:
+            h.remove(min(h, key=lambda x: (x[1][6], x[0])))
+        h.append(((a[1], a[2], a[3], a[4]), a))
+    want = sorted((a[0], a[5], a[6], a[7][0] if a[7] else None, a[7][1] if a[7] else None)
+                  for h in held.values() for _, a in h)
+    got = sorted((r.feed, r.source, r.snapshot_ts, r.partition, r.offset)
+                 for r in topic_plans.stream_history(spark, path).collect())
+    assert got == want
+
+
+def test_void_report_agrees_with_the_forecast_log(spark, odd):
+    log = topic_plans.forecast_log(spark, odd).collect()
+    per_msg = {}
+    for r in log:
+        per_msg.setdefault((r.feed, r.partition, r.offset), []).append(r.all_assets)
+    report = {r.feed: r for r in topic_plans.forecast_void_report(spark, odd).collect()}
+    for feed, r in report.items():
+        msgs = sorted((k[1], k[2], all(v)) for k, v in per_msg.items() if k[0] == feed)
+        assert r.n_records == len(msgs)
+        assert r.n_voided == sum(1 for m in msgs if not m[2])
+        ok = [m for m in msgs if m[2]]
+        assert r.last_ok_offset == (ok[-1][1] if ok else None)
+        assert r.trailing_voided == sum(1 for m in msgs if not m[2] and (not ok or m[:2] > ok[-1][:2]))
