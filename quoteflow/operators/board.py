@@ -202,3 +202,32 @@ def dense_snapshot_grid(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataF
     grid = dense_grid(resample(ticks, step_s, with_counts=False))
     return grid.select("feed", "coin_id", bucket_start("bucket", step_s).alias("bucket_start"),
                        "snapshot_no", "price")
+
+
+def forecast_horizon_accuracy(ticks: DataFrame, horizons: int = 6, cap: int = 50,
+                              step_s: int = BUCKET_SECONDS) -> DataFrame:
+    """How the trend forecast degrades with the horizon, per coin and steps ahead.
+
+    At every snapshot where a coin has a price, the fit over the feed's last
+    ``cap`` snapshots is evaluated 1 to ``horizons`` five-minute steps ahead and
+    compared with the coin's price at that step, when the feed has one there.
+    Output per coin_id and steps_ahead: n (scored forecasts), mape (mean
+    absolute error relative to the forecast, in percent, over non-zero
+    forecasts) and bias (mean signed error in percent).
+    """
+    series = priced_series(ticks, step_s)
+    fits = rolling_step_fits(series, cap, prefixes=("cur_",))
+    ahead = fits.select(
+        "feed", "coin_id", "x", F.explode(F.sequence(F.lit(1), F.lit(horizons))).alias("steps_ahead"),
+        *[c for c in fits.columns if c.startswith("cur_")], "bucket",
+    ).select(
+        "feed", "coin_id", "steps_ahead", (F.col("bucket") + F.col("steps_ahead")).alias("bucket"),
+        step_prediction("cur_", F.col("x") + F.col("steps_ahead")).alias("forecast"),
+    )
+    actual = series.select("feed", "coin_id", "bucket", F.col("price").alias("actual"))
+    err = prediction_error("actual", "forecast")
+    return (
+        ahead.join(actual, ["feed", "coin_id", "bucket"])
+        .groupBy("coin_id", "steps_ahead")
+        .agg(F.count(err).alias("n"), F.avg(F.abs(err)).alias("mape"), F.avg(err).alias("bias"))
+    )

@@ -118,3 +118,23 @@ def active_snapshots_approx(ticks: DataFrame, step_s: int = BUCKET_SECONDS, rsd:
         F.count_distinct("tick_id").alias("n_ticks"),
         F.approx_count_distinct(F.struct("feed", "b"), rsd).alias("approx_snapshots"),
     )
+
+
+def feed_consensus_price(ticks: DataFrame, step_s: int = BUCKET_SECONDS, accuracy: int = 10_000) -> DataFrame:
+    """Each feed's five-minute price against the cross-feed median of the same coin and step.
+
+    The median is approximate (a mergeable sketch with rank error at most
+    n / accuracy), so a coin quoted by very many feeds is combined map-side
+    rather than gathered in one task.  Output per feed, coin and step quoted
+    by two or more feeds: n_feeds, consensus, price, deviation_pct.
+    """
+    r = resample(ticks, step_s, with_counts=False)
+    consensus = r.groupBy("coin_id", "bucket").agg(
+        F.count("*").alias("n_feeds"), F.percentile_approx("price", 0.5, accuracy).alias("consensus"))
+    return (
+        r.join(consensus.where(F.col("n_feeds") >= 2), ["coin_id", "bucket"])
+        .select("feed", "coin_id", bucket_start("bucket", step_s).alias("bucket_start"), "n_feeds", "consensus",
+                "price",
+                F.when(F.col("consensus") != 0,
+                       (F.col("price") - F.col("consensus")) / F.col("consensus") * 100).alias("deviation_pct"))
+    )

@@ -111,3 +111,13 @@ def forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def active_snapshots_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct feed snapshots each coin appears in."""
     return Q.active_snapshots_approx(_ticks(spark, folder))
+
+
+def forecast_horizon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend forecast error by steps ahead (1 to 6), per coin."""
+    return B.forecast_horizon_accuracy(_ticks(spark, folder))
+
+
+def feed_consensus_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's five-minute price against the cross-feed median."""
+    return Q.feed_consensus_price(_ticks(spark, folder))

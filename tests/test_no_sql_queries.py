@@ -227,3 +227,24 @@ def test_void_report_agrees_with_the_forecast_log(spark, odd):
         ok = [m for m in msgs if m[2]]
         assert r.last_ok_offset == (ok[-1][1] if ok else None)
         assert r.trailing_voided == sum(1 for m in msgs if not m[2] and (not ok or m[:2] > ok[-1][:2]))
+
+
+def test_consensus_is_a_median_within_one_percent_of_rank(spark):
+    path = folder("sf0.1")
+    con = duck(path)
+    prices = {}
+    for coin, b, p in con.sql(
+            "SELECT coin_id, b, price FROM (SELECT *, row_number() OVER (PARTITION BY feed, coin_id, b "
+            "ORDER BY ts DESC, tick_id DESC) AS rn FROM (SELECT *, CAST(floor(epoch(ts) / 300) AS BIGINT) AS b "
+            "FROM price_ticks WHERE price IS NOT NULL AND NOT isnan(price))) WHERE rn = 1").fetchall():
+        prices.setdefault((coin, b), []).append(p)
+    rows = tick_plans.feed_consensus_price(spark, path).collect()
+    assert rows
+    assert len(rows) == sum(len(v) for v in prices.values() if len(v) >= 2)
+    for r in rows[:2000]:
+        vs = sorted(prices[(r.coin_id, int(r.bucket_start.replace(tzinfo=timezone.utc).timestamp()) // 300)])
+        n = len(vs)
+        rank = max(1, math.ceil(0.5 * n))
+        slack = max(1, math.floor(0.01 * n))
+        assert vs[max(0, rank - 1 - slack)] <= r.consensus <= vs[min(n, rank + slack) - 1]
+        assert r.n_feeds == n
