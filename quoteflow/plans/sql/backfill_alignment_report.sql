@@ -14,7 +14,8 @@ hr AS (
                  WHEN NOT has_data THEN 'no_data' END AS reason
   FROM hp),
 he AS (
-  SELECT request_id, feed, coin_id, time_start, time_end, reason, i AS position, qs[i] AS q
+  SELECT request_id, feed, coin_id, time_start, time_end, reason, is_object, error_message, i AS position,
+         qs[i] AS q
   FROM (SELECT *, CAST(json_extract(body, '$.data.quotes') AS JSON[]) AS qs FROM hr WHERE has_data) x,
        LATERAL (SELECT unnest(generate_series(1, len(x.qs))) AS i)),
 hq AS (
@@ -30,13 +31,13 @@ fc AS (SELECT t.feed, c.coin_id, c.slug, c.symbol, min(t.pos) AS track_pos
        JOIN coins c USING (coin_id) GROUP BY ALL),
 bq AS (
   SELECT hq.*, fc.slug, fc.symbol FROM hq JOIN fc USING (feed, coin_id)
-  WHERE hq.reason IS NULL AND quote_epoch BETWEEN epoch(time_start) AND epoch(time_end)),
+  WHERE hq.is_object AND (hq.error_message IS NULL OR hq.error_message = '') AND quote_epoch BETWEEN epoch(time_start) AND epoch(time_end)),
 bw AS (
   SELECT *, row_number() OVER (PARTITION BY feed, time_end, quote_ts, coin_id
                                ORDER BY position DESC, request_id DESC) AS rk FROM bq),
 bf AS (SELECT feed, time_end AS run_end, quote_ts AS snapshot_ts, coin_id, slug, symbol, price,
               request_id AS origin_id FROM bw WHERE rk = 1),
-runs AS (SELECT feed, time_end AS run_end, count(*) AS n_requests, count(*) FILTER (WHERE reason IS NULL) AS n_accepted
+runs AS (SELECT feed, time_end AS run_end, count(*) AS n_requests, count(*) FILTER (WHERE is_object AND (error_message IS NULL OR error_message = '')) AS n_accepted
          FROM hr GROUP BY ALL),
 nc AS (SELECT feed, run_end, count(DISTINCT coin_id) AS n_coins FROM bf GROUP BY ALL),
 ps AS (SELECT feed, run_end, snapshot_ts, count(*) AS k FROM bf GROUP BY ALL),

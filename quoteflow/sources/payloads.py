@@ -83,6 +83,12 @@ def listing_entries(listings: DataFrame) -> DataFrame:
     )
 
 
+def backfill_accepted() -> Column:
+    """A backfill body counts when it is a JSON object whose error message is null, empty or absent."""
+    err = F.col("error_message")
+    return F.col("is_object") & (err.isNull() | (err == ""))
+
+
 def parse_history_bodies(requests: DataFrame) -> DataFrame:
     """Add parsed fields to backfill responses: quotes array, reason, accepted."""
     j = F.from_json(F.col("body"), HISTORY_BODY_SCHEMA)
