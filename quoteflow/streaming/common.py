@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
     When the session names none (a local run), a fresh local folder is taken
     and recorded in the session, so later calls agree.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="quoteflow-", dir=tempfile.gettempdir())
         spark.conf.set("spark.checkpoint.dir", root)
