@@ -180,12 +180,22 @@ def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECON
     )
     sums = rolling_step_fits(events, cap, prefixes=("cur_",))
     carried = ["cur_n", "cur_sx", "cur_sxx", "cur_sy", "cur_sxy"]
-    at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"))
-    grid = dense_grid(res).withColumn("x", F.col("bucket") - F.col("origin")).join(
-        at_events, ["feed", "coin_id", "snapshot_no"], "left")
-    running = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no").rowsBetween(
+    at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"),
+                            F.lit(0).alias("_grid"))
+    snaps = number_snapshots(res).select("feed", "bucket", "snapshot_no", "origin")
+    coins = res.select("feed", "coin_id").distinct()
+    grid = snaps.join(coins, "feed").select("feed", "coin_id", "snapshot_no", "bucket", "origin",
+                                            F.lit(1).alias("_grid"))
+    # Events and grid rows meet in one window: at each snapshot the event row sorts first, so
+    # a grid row carries the sums of the latest event at or before it, without a join.
+    running = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no", "_grid").rowsBetween(
         Window.unboundedPreceding, 0)
-    filled = grid.withColumn("_w", F.last("_w", ignorenulls=True).over(running))
+    filled = (
+        grid.unionByName(at_events, allowMissingColumns=True)
+        .withColumn("_w", F.last("_w", ignorenulls=True).over(running))
+        .where(F.col("_grid") == 1)
+        .withColumn("x", F.col("bucket") - F.col("origin"))
+    )
     filled = filled.select("*", *[F.coalesce(F.col(f"_w.{c}"), F.lit(0)).alias(c) for c in carried])
     cols = step_fit_columns("cur_", F.col("origin"), step_s)
     return filled.select(
