@@ -229,25 +229,20 @@ def one_shot_forecast(docs: DataFrame, feeds: DataFrame, coins: DataFrame, cap:
 
 def forecast_records(docs: DataFrame, feeds: DataFrame, coins: DataFrame, cap: int = HISTORY_CAP,
                      horizon_s: int = BUCKET_SECONDS) -> DataFrame:
-    """Each feed's forecast as the JSON record a board receives, ``{}`` when voided."""
+    """Each feed's forecast as the JSON record a board receives, ``{}`` when voided.
+
+    A feed whose tracked coins are all unknown still gets its label (the
+    all-coins rule holds vacuously); a feed without documents gets ``{}``.
+    """
+    from quoteflow.operators.records import coin_prices, record_json
+
     fc = one_shot_forecast(docs, feeds, coins, cap, horizon_s)
-    per_feed = fc.groupBy("feed").agg(
-        F.max("target_ts").alias("target_ts"),
-        F.coalesce(F.min("all_assets"), F.lit(True)).alias("all_assets"),
-        F.map_from_entries(F.collect_list(F.struct(
-            "slug", F.struct(F.col("prediction").alias("price"))))).alias("coins"),
-    )
+    per_feed = fc.groupBy("feed").agg(F.min("all_assets").alias("all_assets"), coin_prices().alias("coins"))
     latest = with_epoch(retained(docs, cap)).groupBy("feed").agg(F.max("epoch_s").alias("latest_epoch"))
     label = format_label(F.timestamp_seconds(F.col("latest_epoch") + horizon_s))
-    record = F.when(
-        F.coalesce(F.col("all_assets"), F.lit(True)) & label.isNotNull(),
-        F.concat(F.lit('{"timestamp":'), F.regexp_extract(F.to_json(F.array(label)), r"^\[(.*)\]$", 1),
-                 F.when(F.size("coins") > 0, F.concat(F.lit(","), F.expr("substr(to_json(coins), 2)")))
-                 .otherwise(F.lit("}"))),
-    ).otherwise(F.lit("{}"))
     return (
         feeds.select("feed").join(per_feed, "feed", "left").join(latest, "feed", "left")
-        .select("feed", label.alias("label"), record.alias("record"))
+        .select("feed", label.alias("label"), record_json(label, F.col("all_assets"), F.col("coins")).alias("record"))
     )
 
 
