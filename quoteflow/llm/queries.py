@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embeddings, language, mixing, simhash, token_counts, url_filter
+from . import decontamination, embeddings, language, mixing, phrases, simhash, token_counts, url_filter
 
 #: Which sites are taken and which are not; the longest rule that fits a URL decides.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -65,3 +65,9 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word phrases that an earlier one has, as counts and a digest."""
+    found = phrases.remove_repeated_phrases(_table(spark, folder, "documents"), width=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
