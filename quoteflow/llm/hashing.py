@@ -43,6 +43,15 @@ def stretch_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return scramble((sums[ends] - sums[starts]) * _power(_INVERSE, len(symbols) + 1)[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, words_at_once: int = 1 << 16) -> np.ndarray:
+    """The hash of each word data[starts[i]:ends[i]] of a byte buffer, in order of place."""
+    found = np.empty(len(starts), dtype=np.uint64)
+    for k in range(0, len(starts), words_at_once):
+        a, b = starts[k: k + words_at_once], ends[k: k + words_at_once]
+        found[k: k + len(a)] = stretch_hashes(byte_symbols(data[a[0]: b[-1]]), a - a[0], b - a[0])
+    return found
+
+
 def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     """The hash of every window of `width` consecutive symbols; empty if there are fewer."""
     n = len(symbols) - width + 1
@@ -67,29 +76,15 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """For every window of `width` values, the index of its smallest one, the leftmost on a tie."""
+    """For every window of `width` values, the index of the one whose upper half is smallest, leftmost on a tie."""
     n = len(values) - width + 1
     if n <= 0:
         return np.empty(0, dtype=np.int64)
     # A window is a suffix of one block and a prefix of the next, so two running minima suffice.
-    blocks = -(-len(values) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    padded[: len(values)] = values
-    grid = padded.reshape(blocks, width)
-    low = np.minimum(
-        np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()[:n],
-        np.minimum.accumulate(grid, axis=1).ravel()[width - 1: width - 1 + n])
-    # The leftmost index holding the minimum: the next place, from the window's start, of that value.
-    change = np.flatnonzero(np.r_[True, low[1:] != low[:-1]])
-    index = np.empty(n, dtype=np.int64)
-    order = np.argsort(values, kind="stable")
-    ranked = values[order]
-    first = np.searchsorted(ranked, low[change], "left")
-    repeated = np.searchsorted(ranked, low[change], "right") - first > 1
-    spans = np.diff(np.r_[change, n])
-    index[:] = np.repeat(order[first], spans)
-    for c, m in zip(change[repeated], spans[repeated]):
-        places = np.flatnonzero(values[c: c + m + width - 1] == low[c]) + c
-        windows = np.arange(c, c + m)
-        index[c: c + m] = places[np.searchsorted(places, windows)]
-    return index
+    blocks, half = -(-len(values) // width), np.uint64(32)
+    grid = np.full(blocks * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    grid[: len(values)] = values >> half << half | np.arange(len(values), dtype=np.uint64)
+    grid = grid.reshape(blocks, width)
+    low = np.minimum(np.minimum.accumulate(grid[:, ::-1], axis=1)[:, ::-1].ravel()[:n],
+                     np.minimum.accumulate(grid, axis=1).ravel()[width - 1: width - 1 + n])
+    return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)

@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .hashing import byte_symbols, stretch_hashes, window_hashes, word_spans
+from .hashing import window_hashes, word_hashes, word_spans
 from .parts import in_parts, joined_text, packed_keys, unpacked
 
-#: Phrases in one automaton; bounds its memory.
-AUTOMATON_PHRASES = 50_000
+#: Words in the passages of one automaton, or one longer passage; bounds its memory.
+AUTOMATON_WORDS = 300_000
 
 
 class _Part:
@@ -27,7 +27,7 @@ class _Part:
         self.rows = rows.sort_by("doc_id")
         self.data, self.begins = joined_text(self.rows)
         self.starts, self.ends = word_spans(self.data)
-        self.words = stretch_hashes(byte_symbols(self.data), self.starts, self.ends)
+        self.words = word_hashes(self.data, self.starts, self.ends)
         self.firsts = np.searchsorted(self.starts, self.begins)  # each document's first word; then the end
         ids = self.rows["doc_id"].to_numpy()
         same = np.r_[False, ids[1:] == ids[:-1]]
@@ -57,26 +57,51 @@ def _spelled(words: np.ndarray, alphabet: np.ndarray) -> tuple[str, np.ndarray,
     return digits.astype(np.uint32).tobytes().decode("utf-32-le"), stands, size
 
 
-def locate(words: np.ndarray, phrases: np.ndarray, values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases occur: the first word of each occurrence, and its phrase's value.
+def passages(kinds: np.ndarray, first: np.ndarray, places: np.ndarray, origin: np.ndarray,
+             confirmed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join windows of which one always follows the other: (place of the first, how many, their origin).
 
-    `phrases` holds, for each phrase, the place of one occurrence among the words.
+    `kinds` gives the kind of the window at each of the places; the rest is by kind: the index of its
+    first place, its origin, and whether it recurs.  Where one window of a passage occurs, all do.
+    """
+    counts = np.bincount(kinds, minlength=len(first))
+    next_to = np.flatnonzero(places[1:] == places[:-1] + 1)
+    follower = np.full(len(first), -1)
+    follower[kinds[next_to][::-1]] = kinds[next_to + 1][::-1]  # at the first place, if there is one
+    kept = next_to[kinds[next_to + 1] == follower[kinds[next_to]]]
+    followed = np.bincount(kinds[kept], minlength=len(first))
+    joined = (follower >= 0) & (followed == counts) & (counts[follower] == counts) & (origin[follower] == origin)
+    order = np.flatnonzero(confirmed)
+    order = order[np.argsort(first[order])]
+    heads = np.flatnonzero(np.r_[True, ~(joined[order[:-1]] & (follower[order[:-1]] == order[1:]))][: len(order)])
+    return places[first[order[heads]]], np.diff(np.r_[heads, len(order)]), origin[order[heads]]
+
+
+def locate(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages occur: the first word of each occurrence, and which passage it is.
+
+    A passage is given by one occurrence: its first word and its number of words.
     """
     places, found = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for k in range(0, len(phrases), AUTOMATON_PHRASES):
-        own = phrases[k: k + AUTOMATON_PHRASES]
-        line, stands, size = _spelled(words, np.unique(words[(own[:, None] + np.arange(width)).ravel()]))
+    shard = np.cumsum(lengths) // AUTOMATON_WORDS
+    for k in np.unique(shard):
+        own = np.flatnonzero(shard == k)
+        steps = np.zeros(len(words) + 1, np.int64)
+        np.add.at(steps, starts[own], 1)
+        np.add.at(steps, starts[own] + lengths[own], -1)
+        line, stands, size = _spelled(words, np.unique(words[np.cumsum(steps[:-1]) > 0]))
         automaton = ahocorasick.Automaton()
-        for at, value in zip((np.searchsorted(stands, own) * size).tolist(), values[k: k + AUTOMATON_PHRASES].tolist()):
-            automaton.add_word(line[at: at + width * size], value)
+        begins = np.searchsorted(stands, starts[own]) * size
+        for which, a, b in zip(own.tolist(), begins.tolist(), (begins + lengths[own] * size).tolist()):
+            automaton.add_word(line[a:b], which)
         automaton.make_automaton()
         hits = np.array(list(automaton.iter(line)), dtype=np.int64).reshape(-1, 2)
-        places.append(stands[hits[:, 0] // size] - width + 1)
+        places.append(stands[hits[:, 0] // size] - lengths[hits[:, 1]] + 1)
         found.append(hits[:, 1])
     return np.concatenate(places), np.concatenate(found)
 
 
-def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int = 6 << 20) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, text (the words kept, joined by one space).
 
     Removed is each word covered by a window of `width` words that also starts in a document with a
@@ -109,15 +134,16 @@ def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int =
         last = np.zeros(len(kinds), np.int64)
         np.maximum.at(last, inverse, ranks)
         origin = np.where(np.isin(kinds, unpacked(recurring, "keys")[0]), -1, origin)
-        confirmed = last > origin
-        at, source = locate(part.words, part.places[first[confirmed]], origin[confirmed], width)
+        starts, lengths, source = passages(inverse, first, part.places, origin, last > origin)
+        lengths += width - 1
+        at, which = locate(part.words, starts, lengths)
+        ends = at + lengths[which]
         # Texts are streamed as one line, so a hit may run over a document's end.
-        inside = part.owner[at] == part.owner[at + width - 1] if len(at) else np.empty(0, bool)
-        at, source = at[inside], source[inside]
-        at = at[part.rank[part.owner[at]] > source]
+        keep = part.owner[at] == part.owner[ends - 1]
+        keep[keep] = part.rank[part.owner[at[keep]]] > source[which[keep]]
         steps = np.zeros(len(part.words) + 1, np.int64)
-        np.add.at(steps, at, 1)
-        np.add.at(steps, at + width, -1)
+        np.add.at(steps, at[keep], 1)
+        np.add.at(steps, ends[keep], -1)
         keep = np.cumsum(steps[:-1]) == 0
         return _result(part, keep)
 

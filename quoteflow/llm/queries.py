@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embeddings, language, mixing, phrases, simhash, token_counts, url_filter
+from . import decontamination, embeddings, language, mixing, phrases, simhash, suffixes, token_counts, url_filter
 
 #: Which sites are taken and which are not; the longest rule that fits a URL decides.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -71,3 +71,9 @@ def repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 13-word phrases that an earlier one has, as counts and a digest."""
     found = phrases.remove_repeated_phrases(_table(spark, folder, "documents"), width=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once, as counts and a digest."""
+    found = suffixes.remove_repeated_strings(_table(spark, folder, "documents"), width=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

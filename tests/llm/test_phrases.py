@@ -50,11 +50,12 @@ def test_equals_a_search_of_every_window(spark):
 def test_many_small_automata_find_what_one_does(monkeypatch):
     rng = random.Random(8)
     words = np.array([rng.randrange(9) for _ in range(3000)], dtype=np.uint64)
-    kinds, places = np.unique(np.lib.stride_tricks.sliding_window_view(words, 3), axis=0, return_index=True)
-    want = set(zip(*map(np.ndarray.tolist, phrases.locate(words, places, places, 3))))
-    assert len(want) == 2998 and all((words[a:a + 3] == words[b:b + 3]).all() for a, b in want)
-    monkeypatch.setattr(phrases, "AUTOMATON_PHRASES", 7)
-    assert set(zip(*map(np.ndarray.tolist, phrases.locate(words, places, places, 3)))) == want
+    _, starts = np.unique(np.lib.stride_tricks.sliding_window_view(words, 3), axis=0, return_index=True)
+    lengths = np.full(len(starts), 3)
+    want = set(zip(*map(np.ndarray.tolist, phrases.locate(words, starts, lengths))))
+    assert len(want) == 2998 and all((words[a:a + 3] == words[starts[k]:starts[k] + 3]).all() for a, k in want)
+    monkeypatch.setattr(phrases, "AUTOMATON_WORDS", 20)
+    assert set(zip(*map(np.ndarray.tolist, phrases.locate(words, starts, lengths)))) == want
 
 
 def test_no_rows(spark):
