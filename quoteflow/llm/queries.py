@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embeddings, language, mixing, phrases, simhash, suffixes, token_counts, url_filter
+from . import decontamination, embeddings, language, mixing, phrases, simhash, suffixes, token_counts, toxicity, url_filter
 
 #: Which sites are taken and which are not; the longest rule that fits a URL decides.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -77,3 +77,12 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that occur more than once, as counts and a digest."""
     found = suffixes.remove_repeated_strings(_table(spark, folder, "documents"), width=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
+    model = toxicity.learn(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "quoted")
