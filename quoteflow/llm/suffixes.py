@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .batches import text_pieces
-from .hashing import byte_symbols, stretch_hashes, window_hashes, window_minima
+from .hashing import byte_symbols, stretch_hashes, window_hashes, window_minima, word_hashes
 from .parts import in_parts, packed_keys, shard_cuts, unpacked
 
 ANCHOR = 32
+#: Collections of segments for each part of the corpus.
+COLLECTIONS = 4
 _ABSENT = 0xFF  # no byte of UTF-8
 
 
@@ -78,8 +80,8 @@ def _repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np
     before = width - ANCHOR  # the most that a window holds before its anchor
     total, blocks = before + width, []
     with tempfile.TemporaryFile() as spool:
-        for k in range(0, len(which), 1 << 13):
-            own = which[k: k + (1 << 13)]
+        for k in range(0, len(which), 1 << 12):
+            own = which[k: k + (1 << 12)]
             at = anchors[own, None] - before + np.arange(total)
             inside = (at >= starts[own, None]) & (at < ends[own, None])
             blocks.append((spool.tell(), len(own)))
@@ -103,7 +105,7 @@ def _repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchors: np
     return segment, anchors[segment] - before + first, anchors[segment] - before + last - 1 + width
 
 
-def remove_repeated_strings(docs: DataFrame, width: int = 200, part_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, width: int = 200, part_bytes: int = 4 << 20) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the bytes left).
 
     Removed is each byte covered by a string of `width` bytes that also starts anywhere else, in this
@@ -140,7 +142,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, part_bytes: int =
             own = own[np.lexsort((marks, keys[own]))]
             marks = stretch_hashes(byte_symbols(data), starts[own], ends[own])
             new = np.r_[True, (marks[1:] != marks[:-1]) | (keys[own][1:] != keys[own][:-1])]
-            cuts = shard_cuts(keys[own], shards)
+            cuts = shard_cuts(keys[own], shards * COLLECTIONS)
             for s in np.flatnonzero(np.diff(cuts)).tolist():
                 some = own[cuts[s]: cuts[s + 1]]
                 head = some[new[cuts[s]: cuts[s + 1]]]
@@ -162,7 +164,7 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, part_bytes: int =
         kinds = unpacked(rows, "kinds", np.int64)[0] + base[owner]
         ends = np.cumsum(lengths)
         starts = ends - lengths
-        marks = stretch_hashes(byte_symbols(data), starts, ends)
+        marks = word_hashes(data, starts, ends, 1 << 12)
         _, head, same = np.unique(marks, return_index=True, return_inverse=True)
         kinds = same[kinds]
         segment, first, last = _repeats(data, starts[head], ends[head], starts[head] + anchors[head], np.bincount(kinds), width)
