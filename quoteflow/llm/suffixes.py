@@ -158,7 +158,8 @@ def remove_repeated_strings(docs: DataFrame, width: int = 200, part_bytes: int =
     def order(rows: pa.Table) -> pa.Table:
         """Find what repeats in a shard's collection of segments and send the stretches to their parts."""
         lengths, row = unpacked(rows, "lengths", np.int64)
-        anchors, data = unpacked(rows, "anchors", np.int64)[0], unpacked(rows, "data", np.uint8)[0]
+        anchors = unpacked(rows, "anchors", np.int64)[0]
+        data = np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint8)
         places, owner = unpacked(rows, "places", np.int64)
         base = np.searchsorted(row, np.arange(rows.num_rows))
         kinds = unpacked(rows, "kinds", np.int64)[0] + base[owner]
