@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shared import checkpointed
+
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
     """For items 0..n-1 linked by (a[i], b[i]): the smallest item of each one's component.
@@ -34,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
     Nodes without links are absent.
     """
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = links.checkpoint(), None
+    links, before = checkpointed(links), None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -48,4 +50,5 @@ def components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a")
         links = smaller.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
-            lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct().checkpoint()
+            lowest.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
+        links = checkpointed(links)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, local_roots
+from .shared import checkpointed
 
 _RESULT = "vec_id bigint, links bigint, root bigint"
 
@@ -64,7 +65,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, tile_rows: int
     vectors = vectors.select("vec_id", "label", "embedding", F.coalesce(usable, F.lit(False)).alias("usable"))
     classes = vectors.where("usable").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
-    classes = classes.withColumn("width", F.size("embedding")).checkpoint()
+    classes = checkpointed(classes.withColumn("width", F.size("embedding")))
     tiles = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / F.lit(tile_rows)).cast("int").alias("tiles"))
     placed = classes.join(tiles, ["label", "width"]).withColumn("tile", F.pmod(F.xxhash64("rep"), F.col("tiles")).cast("int"))
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
@@ -86,7 +87,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, tile_rows: int
         found = pd.DataFrame({"vec_id": ids, "links": links, "root": ids[roots]})
         return found[links > 0]
 
-    found = dealt.groupBy("label", "width", "first", "second").applyInPandas(compare, _RESULT).checkpoint()
+    found = checkpointed(dealt.groupBy("label", "width", "first", "second").applyInPandas(compare, _RESULT))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     classes = classes.join(counts, classes["rep"] == counts["vec_id"], "left").drop("vec_id").join(

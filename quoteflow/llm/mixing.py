@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .shared import checkpointed
+
 #: A word: a run of characters other than space, tab, LF, VT, FF and CR.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,7 +54,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long") if size is None else size
     slim = docs.select("doc_id", "source", size.alias("size"),
                        (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(2.0**53)).alias("_key"))
-    slim = slim.checkpoint()  # words are counted once; only ids and numbers go on
+    slim = checkpointed(slim)  # words are counted once; only ids and numbers go on
     sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
     targets = source_targets(sizes, weights, share, max_epochs).withColumn(
         "_ranges", F.ceil(F.col("_rows") / F.lit(rows_per_range)))

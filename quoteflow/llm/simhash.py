@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .batches import text_pieces
 from .components import components, local_roots
+from .shared import checkpointed
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _FANOUT = 8
@@ -115,7 +116,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     doc_id, which is unique, and text; other columns are ignored.  Null, empty and blank texts share
     the fingerprint 0.  Equal fingerprints count as one while links are sought.
     """
-    marks = fingerprints(docs, shingle_words).checkpoint()
+    marks = checkpointed(fingerprints(docs, shingle_words))
     distinct = marks.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
     masks = [sum(1 << p for p in positions) for positions in _patterns(max_bits)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .shared import checkpointed
+
 ORDER = 3
 _PAD = "\x02" * ORDER
 
@@ -66,15 +68,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """
     host, path = split_url(F.col("url"))
     pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    pages = pages.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).checkpoint()
+    pages = checkpointed(pages.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)))
     text = F.concat(F.lit(_PAD), F.lower(F.coalesce("url", F.lit(""))), F.lit("\x03"))
     places = F.sequence(F.lit(1), F.char_length(text) - ORDER)
     each = pages.select("page_id", F.col("fit.verdict").alias("side"),
                         F.explode(F.transform(places, lambda i: F.substring(text, i, F.lit(ORDER + 1)))).alias("gram"))
     grams = each.groupBy("gram").agg(*[F.count_if(F.coalesce(F.col("side") == s, F.lit(False))).alias(f"n_{s}") for s in ("allow", "block")])
-    ratios = _gram_ratios(grams.checkpoint())
+    ratios = _gram_ratios(checkpointed(grams))
     scores = each.join(ratios, "gram").groupBy("page_id").agg(F.avg("ratio").alias("score"))
-    scored = pages.join(scores, "page_id", "left").withColumn("score", F.coalesce("score", F.lit(0.0))).checkpoint()
+    scored = checkpointed(pages.join(scores, "page_id", "left").withColumn("score", F.coalesce("score", F.lit(0.0))))
     means = scored.agg(*[F.avg(F.when(F.col("fit.verdict") == s, F.col("score"))).alias(s) for s in ("allow", "block")]).first()
     middle = (means["allow"] + means["block"]) / 2 if None not in tuple(means) else None
     by_score = F.when(F.col("score") >= middle, "allow").otherwise("block") if middle is not None else F.lit("allow")
