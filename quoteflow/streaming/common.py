@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,7 +22,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
-    if os.path.isdir(path):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        raise FileNotFoundError(path)
+    if files.getFileStatus(place).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -31,11 +34,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh local folder is taken
-    and recorded in the session, so later calls agree.
+    When a local session names none, a fresh local folder is taken and recorded
+    in the session, so later calls agree; on a cluster it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="quoteflow-", dir=tempfile.gettempdir())
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
@@ -50,10 +55,6 @@ def batch_path(out: str, table: str, batch_id: int) -> str:
     return f"{out}/{table}/batch_id={batch_id}"
 
 
-def version_path(out: str, table: str, batch_id: int) -> str:
-    return f"{out}/{table}/version={batch_id}"
-
-
 def write_batch(df: DataFrame, out: str, table: str, batch_id: int) -> None:
     """Overwrite this batch's folder of ``table`` (replay-safe)."""
     df.write.mode("overwrite").parquet(batch_path(out, table, batch_id))
