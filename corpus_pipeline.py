@@ -32,14 +32,12 @@ def cut_repeated_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text without such phrases stays as it is, white space included.
     """
-    found = phrases.remove_repeated_phrases(docs, width=13).select("doc_id", "n_words", "n_removed", F.col("text").alias("_kept"))
-    left = docs.join(found.where("n_removed = 0 or n_removed < n_words"), "doc_id")
-    text = F.when(F.col("n_removed") > 0, F.col("_kept")).otherwise(F.col("text"))
-    changed = left.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        size = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-        changed = changed.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    found = phrases.remove_repeated_phrases(docs, width=13, in_place=True).where("n_removed = 0 or n_removed < n_words")
+    columns = {c: F.col("text") if c == "text" else F.col("row")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, size).otherwise(columns["n_chars"])
+    return found.select([column.alias(name) for name, column in columns.items()])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from .batches import text_pieces
 
 
-def in_parts(docs: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
-    """(doc_id, text, part), about `part_bytes` of text a part on average; and the number of parts."""
-    docs = docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("_at"))
+def in_parts(docs: DataFrame, part_bytes: int, *more: str) -> tuple[DataFrame, int]:
+    """(doc_id, text, part, more), about `part_bytes` of text a part on average; and the number of parts."""
+    docs = docs.select("doc_id", "text", *more, F.col("doc_id").cast("double").alias("_at"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // part_bytes))
     cuts = docs.approxQuantile("_at", [k / parts for k in range(1, parts)], 0.1 / parts) if parts > 1 else []
@@ -26,7 +26,7 @@ def in_parts(docs: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
     if len(splits) < 3:  # the least that the bucketizer takes
         splits.insert(1, -1.0)
     placed = Bucketizer(splits=splits, inputCol="_at", outputCol="_part", handleInvalid="keep").transform(docs)
-    return placed.select("doc_id", "text", F.col("_part").cast("int").alias("part")), parts
+    return placed.select("doc_id", "text", F.col("_part").cast("int").alias("part"), *more), parts
 
 
 def joined_text(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .hashing import window_hashes, word_hashes, word_spans
 from .parts import in_parts, joined_text, packed_keys, unpacked
@@ -101,15 +102,20 @@ def locate(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[
     return np.concatenate(places), np.concatenate(found)
 
 
-def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int = 6 << 20, in_place: bool = False) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, text (the words kept, joined by one space).
 
     Removed is each word covered by a window of `width` words that also starts in a document with a
     smaller doc_id; windows are judged on the input.  `docs` has doc_id and text; other columns are
     ignored.  A null text has no words and gives an empty text.  Rows with equal doc_ids count as one
     document: none of them removes words from another.
+
+    With `in_place`, a text that loses nothing stays as it is, white space included, and the column
+    `row` holds the document's other columns, so that no join has to bring them back.
     """
-    placed, shards = in_parts(docs, part_bytes)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    more = ("row",) if in_place else ()
+    placed, shards = in_parts(docs.select("doc_id", "text", *[others] * in_place), part_bytes, *more)
 
     def send(key: tuple, rows: pa.Table) -> pa.Table:
         return packed_keys(key[0].as_py(), np.unique(_Part(rows, width).hashes), shards)
@@ -145,16 +151,15 @@ def remove_repeated_phrases(docs: DataFrame, width: int = 13, part_bytes: int =
         np.add.at(steps, at[keep], 1)
         np.add.at(steps, ends[keep], -1)
         keep = np.cumsum(steps[:-1]) == 0
-        return _result(part, keep)
+        return _result(part, keep, in_place)
 
     keys = placed.groupBy("part").applyInArrow(send, "shard int, part int, keys binary")
     recurring = keys.groupBy("shard").applyInArrow(confirm, "part int, keys binary")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return placed.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(
-        remove, f"doc_id {kind}, n_words bigint, n_removed bigint, text string")
+    schema = placed.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), "text", *more).schema
+    return placed.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(remove, schema)
 
 
-def _result(part: _Part, keep: np.ndarray) -> pa.Table:
+def _result(part: _Part, keep: np.ndarray, in_place: bool = False) -> pa.Table:
     """The kept words of each document, joined by one space."""
     edges = np.zeros(len(part.data) + 2, np.int8)
     edges[part.starts[keep]] += 1
@@ -167,5 +172,9 @@ def _result(part: _Part, keep: np.ndarray) -> pa.Table:
     line = line[kept].tobytes()
     texts = [line[a: max(a, b - 1)].decode() for a, b in zip(cuts[:-1], cuts[1:])]
     total, left = np.diff(part.firsts), np.diff(np.r_[0, np.cumsum(keep)][part.firsts])
+    more = {}
+    if in_place:
+        texts = [old if same else new for old, new, same in zip(part.rows["text"].to_pylist(), texts, (total == left).tolist())]
+        more["row"] = part.rows["row"]
     return pa.table({"doc_id": part.rows["doc_id"], "n_words": pa.array(total, pa.int64()),
-                     "n_removed": pa.array(total - left, pa.int64()), "text": pa.array(texts, pa.string())})
+                     "n_removed": pa.array(total - left, pa.int64()), "text": pa.array(texts, pa.string()), **more})
