@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import text_pieces
@@ -69,7 +69,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[slice, list[str]]]:
+def _texts(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[slice, list[str]]]:
     for rows, data, offsets in text_pieces(batch, limit=1 << 20):
         raw = data.tobytes()
         yield rows, [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
@@ -122,18 +122,27 @@ def learn(docs: DataFrame, samples: int = 2000) -> LanguageModel:
     return LanguageModel(names, _unit(np.array(sums, dtype=np.float32)) if names else np.zeros((0, DIMENSIONS), np.float32))
 
 
+def recognise(text: Column, model: LanguageModel) -> Column:
+    """struct(lang_pred, score) of a text column; see `identify`.
+
+    As a column it filters or extends whole rows where they lie, without joining results back to texts.
+    """
+    @F.arrow_udf("lang_pred string, score double")
+    def run(texts: pa.Array) -> pa.Array:
+        names, scores = [], [np.empty(0)]
+        for _, piece in _texts(pa.table({"text": texts})):
+            found, cosines = model.predict(piece)
+            names += found
+            scores.append(cosines)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    return run(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, lang_pred, score (the cosine, 0 to 1).
 
     `docs` has doc_id and text; other columns are ignored.  A text that is null or has no letters gets
     UNKNOWN and 0; equal rows get equal results.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in _texts(batch):
-                names, scores = model.predict(texts)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(rows.start, len(texts)),
-                                                  "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", recognise(F.col("text"), model).alias("found")).select("doc_id", "found.*")
