@@ -17,8 +17,8 @@ from quoteflow.llm.shared import shared_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language: those without any letters."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    found = language.recognise(F.col("text"), language.learn(docs))
+    return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
