@@ -173,8 +173,8 @@ def learn(labelled: DataFrame, samples: int = 20_000, max_terms: int = 2_000) ->
     rows = sample.mapInArrow(run, "toxic int, words array<string>").toArrow()
     toxic = rows["toxic"].to_numpy() == 1
     counts = (Counter(), Counter())
-    words = rows["words"].to_pylist()
-    for label, found in zip(toxic.tolist(), words):
+    for label, words in zip(toxic.tolist(), rows["words"]):  # one text's words at a time as Python strings
+        found = words.as_py()
         stems = {w[:n] + "*" for w in found for n in STEM_LETTERS if len(w) > n and w[:n].isalpha()}
         counts[label].update(found)
         counts[label].update(stems)
@@ -200,9 +200,15 @@ def learn(labelled: DataFrame, samples: int = 20_000, max_terms: int = 2_000) ->
         if not any(bare[:n] + "*" in chosen for n in STEM_LETTERS if n <= len(bare)):
             chosen[term] = found[term]
     automaton = TermAutomaton(chosen)
-    near = {w for w in counts[0] if not w.endswith("*") and automaton.match(w)[0] and automaton.match(w)[1]}
+    near, hits = set(), {}
+    for word in counts[0].keys() | counts[1].keys():
+        weight, edited = (0.0, False) if word.endswith("*") else automaton.match(word)
+        if weight and edited and word in counts[0]:
+            near.add(word)
+        elif weight:
+            hits[word] = weight
     model = ToxicityModel(chosen, near)
-    features = np.array([[sum(automaton.match(w)[0] for w in ws if w not in near), 0.0] for ws in words])
+    features = np.array([[sum(hits.get(w, 0.0) for w in words.as_py()), 0.0] for words in rows["words"]])
     model.weights = _fit(features, toxic)
     return model
 
