@@ -21,7 +21,9 @@ from .hashing import scramble, stretch_hashes
 _SPACE, _LETTER, _DIGIT, _OTHER, _ODD = range(5)
 #: Contractions that the split pattern takes off as pieces of their own.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 250_000
+#: Bytes of text counted at once; working memory is about a hundred times that.
+PIECE_BYTES = 1 << 19
 
 
 def _classes() -> np.ndarray:
@@ -140,7 +142,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, budget: int = 2048, prefi
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(tokenizer_path)
         for batch in batches:
-            for rows, data, offsets in text_pieces(batch):
+            for rows, data, offsets in text_pieces(batch, limit=PIECE_BYTES):
                 raw = data.tobytes()
                 texts = [raw[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 found = counter.prefixes(texts)
