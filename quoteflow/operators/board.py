@@ -21,7 +21,7 @@ from quoteflow.functions import (
     pct_change,
     prediction_error,
 )
-from quoteflow.operators.ticks import dense_grid, number_snapshots, resample
+from quoteflow.operators.ticks import dense_grid, number_snapshots, resample, with_snapshots
 from quoteflow.operators.trend import rolling_step_fits, step_fit_columns, step_prediction
 
 BOARD_COLUMNS = [
@@ -41,12 +41,8 @@ def priced_series(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
 
 def series_from_resampled(res: DataFrame) -> DataFrame:
     """The sparse series of ``priced_series`` from already resampled prices."""
-    snaps = number_snapshots(res)
-    return (
-        res.select("feed", "coin_id", "bucket", "price")
-        .join(snaps, ["feed", "bucket"])
-        .withColumn("x", F.col("bucket") - F.col("origin"))
-    )
+    return with_snapshots(res.select("feed", "coin_id", "bucket", "price")).withColumn(
+        "x", F.col("bucket") - F.col("origin"))
 
 
 def board_rows(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECONDS) -> DataFrame:
@@ -172,9 +168,11 @@ def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECON
     """
     res = resample(ticks, step_s, with_counts=False)
     series = series_from_resampled(res).select("feed", "coin_id", "snapshot_no", "x", "price")
-    leaves = series.select("feed", "coin_id", (F.col("snapshot_no") + cap).alias("snapshot_no"))
+    enters = F.struct("snapshot_no", "x", "price")
+    leaves = F.struct((F.col("snapshot_no") + cap).alias("snapshot_no"), F.lit(None).cast("bigint").alias("x"),
+                      F.lit(None).cast("double").alias("price"))
     events = (
-        series.unionByName(leaves, allowMissingColumns=True)
+        series.select("feed", "coin_id", F.inline(F.array(enters, leaves)))
         .groupBy("feed", "coin_id", "snapshot_no")
         .agg(F.max("x").alias("x"), F.max("price").alias("price"))
     )
@@ -182,10 +180,7 @@ def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECON
     carried = ["cur_n", "cur_sx", "cur_sxx", "cur_sy", "cur_sxy"]
     at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"),
                             F.lit(0).alias("_grid"))
-    snaps = number_snapshots(res).select("feed", "bucket", "snapshot_no", "origin")
-    coins = res.select("feed", "coin_id").distinct()
-    grid = snaps.join(coins, "feed").select("feed", "coin_id", "snapshot_no", "bucket", "origin",
-                                            F.lit(1).alias("_grid"))
+    grid = dense_grid(res).select("feed", "coin_id", "snapshot_no", "bucket", "origin", F.lit(1).alias("_grid"))
     # Events and grid rows meet in one window: at each snapshot the event row sorts first, so
     # a grid row carries the sums of the latest event at or before it, without a join.
     running = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no", "_grid").rowsBetween(

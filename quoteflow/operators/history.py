@@ -37,13 +37,23 @@ def retain_latest(rows: DataFrame, key: str, text: str, arrival: list[Column], c
     newest arrival always stays; of the others, the ``cap - 1`` with the
     greatest ``text`` (ties: later arrival).  Both rank filters are top-k per
     key, which Spark evaluates with a partial group limit before the
-    shuffle, so a key with many rows costs ``k`` rows per task.
+    shuffle, so a key with many rows costs ``k`` rows per task.  Exact copies
+    of a row share its rank and are dropped among the few rows left.
     """
     by_arrival = Window.partitionBy(key).orderBy(*arrival)
     by_text = Window.partitionBy(key).orderBy(F.col(text).desc(), *arrival)
-    newest = rows.withColumn("_rk", F.row_number().over(by_arrival)).where("_rk = 1").drop("_rk")
-    top = rows.withColumn("_rk", F.row_number().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
-    cand = top.unionByName(newest).distinct().withColumn("_newest", F.row_number().over(by_arrival) == 1)
+    newest = rows.withColumn("_rk", F.dense_rank().over(by_arrival)).where("_rk = 1").drop("_rk")
+    top = rows.withColumn("_rk", F.dense_rank().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
+    # Spark may zip the partitions of a union of two sides that are both split by key although adaptive
+    # execution has merged them differently, so the sides meet in a join of short lists instead.
+    row = F.struct(*rows.columns)
+    tops = top.groupBy(key).agg(F.collect_list(row).alias("_top"))
+    news = newest.groupBy(F.col(key).alias("_key")).agg(F.any_value(row).alias("_new"))
+    cand = (
+        tops.join(news, F.col(key).eqNullSafe(F.col("_key")))
+        .select(F.inline(F.array_union("_top", F.array("_new"))))
+        .withColumn("_newest", F.row_number().over(by_arrival) == 1)
+    )
     others = Window.partitionBy(key, "_newest").orderBy(F.col(text).desc(), *arrival)
     return (
         cand.withColumn("_rk", F.row_number().over(others))
@@ -54,7 +64,7 @@ def retain_latest(rows: DataFrame, key: str, text: str, arrival: list[Column], c
 
 def retained(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
     """Documents each feed holds after all inserts (repeated doc_id rows once)."""
-    return retain_latest(distinct_docs(docs), "feed", "timestamp", _arrival_desc(), cap)
+    return retain_latest(docs, "feed", "timestamp", _arrival_desc(), cap)
 
 
 def with_epoch(docs: DataFrame) -> DataFrame:
@@ -122,12 +132,12 @@ def history_stats(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
 
 
 def history_retention(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
-    return retained(docs, cap).select("feed", "doc_id", "timestamp", "inserted_at")
+    return retained(docs.select("feed", "doc_id", "timestamp", "inserted_at"), cap)
 
 
 def oldest_snapshot(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
     """The retained document the next insert evicts, per feed, and the retained count."""
-    r = retained(docs, cap)
+    r = history_retention(docs, cap)
     return (
         r.groupBy("feed")
         .agg(
@@ -141,7 +151,7 @@ def oldest_snapshot(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
 
 def timeline(docs: DataFrame, cap: int = HISTORY_CAP) -> DataFrame:
     """Distinct parsed times of retained documents per feed, numbered with null first."""
-    r = with_epoch(retained(docs, cap))
+    r = with_epoch(history_retention(docs, cap))
     w = Window.partitionBy("feed").orderBy(F.col("epoch_s").asc_nulls_first())
     return (
         r.groupBy("feed", "epoch_s").agg(F.count("*").alias("n_docs"))
@@ -238,7 +248,7 @@ def forecast_records(docs: DataFrame, feeds: DataFrame, coins: DataFrame, cap: i
 
     fc = one_shot_forecast(docs, feeds, coins, cap, horizon_s)
     per_feed = fc.groupBy("feed").agg(F.min("all_assets").alias("all_assets"), coin_prices().alias("coins"))
-    latest = with_epoch(retained(docs, cap)).groupBy("feed").agg(F.max("epoch_s").alias("latest_epoch"))
+    latest = with_epoch(history_retention(docs, cap)).groupBy("feed").agg(F.max("epoch_s").alias("latest_epoch"))
     label = format_label(F.timestamp_seconds(F.col("latest_epoch") + horizon_s))
     return (
         feeds.select("feed").join(per_feed, "feed", "left").join(latest, "feed", "left")
@@ -277,13 +287,14 @@ def scan_history(docs: DataFrame, feeds: DataFrame, coins: DataFrame) -> DataFra
 
 def recent_snapshots(docs: DataFrame, n: int = 2) -> DataFrame:
     """Each feed's last ``n`` documents by arrival, oldest first, as previous and latest."""
-    d = distinct_docs(docs)
+    d = docs.select("feed", "doc_id", "timestamp", "inserted_at", F.size("quotes").alias("n_quotes"))
     w = Window.partitionBy("feed").orderBy(*_arrival_desc())
-    ranked = d.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= n)
+    # Copies of a document share its rank, so they are dropped among the few rows left.
+    ranked = distinct_docs(d.withColumn("_rk", F.dense_rank().over(w)).where(F.col("_rk") <= n))
     return ranked.select(
         "feed",
         F.when(F.col("_rk") == 1, F.lit("latest")).otherwise(F.lit("previous")).alias("slot"),
-        "doc_id", "timestamp", F.size("quotes").alias("n_quotes"),
+        "doc_id", "timestamp", "n_quotes",
     )
 
 

@@ -22,11 +22,10 @@ LATE_AFTER_S = 60.0
 
 def tick_arrival_lag(ticks: DataFrame, block: int = TICK_BLOCK) -> DataFrame:
     """Per feed and coin: tick count, late share (>60 s), worst lag and out-of-order ticks."""
-    t = ticks.select("tick_id", "feed", "coin_id", "ts", "received_at").dropDuplicates(["tick_id"])
     lag_s = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    t = t.withColumn("lag_s", lag_s).withColumn("ts_us", F.unix_micros("ts"))
-    scanned = prior_max(t, ["feed", "coin_id"], ["tick_id"], F.floor(F.col("tick_id") / F.lit(block)),
-                        "ts_us", "prior_ts_us")
+    raw = ticks.select("tick_id", "feed", "coin_id", lag_s.alias("lag_s"), F.unix_micros("ts").alias("ts_us"))
+    scanned = prior_max(raw.dropDuplicates(["tick_id"]), ["feed", "coin_id"], ["tick_id"],
+                        F.floor(F.col("tick_id") / F.lit(block)), "ts_us", "prior_ts_us", maxima_of=raw)
     return (
         scanned.groupBy("feed", "coin_id")
         .agg(
@@ -47,7 +46,7 @@ def _norm_symbol(c):
 def symbol_mismatch_report(ticks: DataFrame, coins: DataFrame) -> DataFrame:
     """Tick symbols against the coin dimension: exact, case or spacing slips, mismatches."""
     t = ticks.select("tick_id", "feed", "coin_id", "symbol").dropDuplicates(["tick_id"])
-    dim = F.broadcast(coins.select("coin_id", F.col("symbol").alias("dim_symbol")))
+    dim = coins.select("coin_id", F.col("symbol").alias("dim_symbol"))
     s, d = F.col("symbol"), F.col("dim_symbol")
     known = d.isNotNull()
     return (
@@ -111,13 +110,20 @@ def value_quantiles(values: DataFrame, key: str, value: str, probs: dict[str, fl
     return agg.select(key, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(probs)])
 
 
-def active_snapshots_approx(ticks: DataFrame, step_s: int = BUCKET_SECONDS, rsd: float = 0.01) -> DataFrame:
-    """Per coin: exact distinct usable ticks and an approximate count of distinct feed snapshots."""
-    t = ticks.where(usable_price("price")).select("coin_id", "tick_id", "feed", bucket_of("ts", step_s).alias("b"))
-    return t.groupBy("coin_id").agg(
-        F.count_distinct("tick_id").alias("n_ticks"),
-        F.approx_count_distinct(F.struct("feed", "b"), rsd).alias("approx_snapshots"),
+def active_snapshots_approx(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
+    """Per coin: distinct usable ticks and the feed snapshots that hold one.
+
+    Ticks are counted per coin, feed and step first; a sketch beside a distinct
+    count would be built and shuffled for every tick.  Copies of a tick share
+    its step, so the counts add up, and both are exact.
+    """
+    steps = (
+        ticks.where(usable_price("price"))
+        .groupBy("coin_id", "feed", bucket_of("ts", step_s).alias("bucket"))
+        .agg(F.count_distinct("tick_id").alias("n_ticks"))
     )
+    return steps.groupBy("coin_id").agg(
+        F.sum("n_ticks").alias("n_ticks"), F.count("*").alias("approx_snapshots"))
 
 
 def feed_consensus_price(ticks: DataFrame, step_s: int = BUCKET_SECONDS, accuracy: int = 10_000) -> DataFrame:

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 
 def prior_max(df: DataFrame, keys: list[str], order: list[Column | str], block: Column,
-              value: str, out: str = "max_prior") -> DataFrame:
-    """Add ``out``: the greatest ``value`` among earlier rows of the same key (null if none)."""
+              value: str, out: str = "max_prior", maxima_of: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among earlier rows of the same key (null if none).
+
+    ``maxima_of`` may hold the same rows with repeats.  Repeats do not change a
+    maximum, so blocks are then summed up without removing them first.
+    """
     with_block = df.withColumn("_block", block)
-    per_block = with_block.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
+    repeated = with_block if maxima_of is None else maxima_of.withColumn("_block", block)
+    per_block = repeated.groupBy(*keys, "_block").agg(F.max(value).alias("_block_max"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*keys, "_block", F.max("_block_max").over(earlier).alias("_carry"))
     within = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -53,11 +53,6 @@ def resample(ticks: DataFrame, step_s: int = BUCKET_SECONDS, with_counts: bool =
     return out.select(*cols, *(["n_ticks"] if with_counts else []))
 
 
-def distinct_ticks(ticks: DataFrame, *cols: str) -> DataFrame:
-    """One row per tick_id (repeated rows are exact copies)."""
-    return ticks.select("tick_id", *cols).dropDuplicates(["tick_id"])
-
-
 def ohlc_bars(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
     """Open, high, low, close, volume and tick count per feed, coin and step.
 
@@ -85,24 +80,32 @@ def ohlc_bars(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
     )
 
 
-def number_snapshots(resampled: DataFrame) -> DataFrame:
-    """Each feed's snapshots (steps with a usable tick), numbered from 1 in time order.
+def with_snapshots(resampled: DataFrame) -> DataFrame:
+    """Add to every row its snapshot's place among the feed's snapshots (steps with a usable tick).
 
-    Output: feed, bucket, snapshot_no, prev_bucket (the feed's preceding
-    snapshot), origin (the feed's first snapshot), n_snapshots.  One row per
-    feed and step: its size per feed is bounded by the time span.
+    Adds snapshot_no (from 1 in time order), prev_bucket (the feed's preceding
+    snapshot), origin (the feed's first snapshot) and n_snapshots.  Rows are
+    numbered where they lie, in one sort per feed, so ticks are read only once.
+    Rows without a feed or time belong to no snapshot and go.
     """
-    w = Window.partitionBy("feed").orderBy("bucket")
+    by_time = Window.partitionBy("feed").orderBy("bucket")
     whole = Window.partitionBy("feed")
     return (
-        resampled.select("feed", "bucket").distinct()
-        .withColumn("snapshot_no", F.row_number().over(w).cast("bigint"))
-        .withColumn("prev_bucket", F.lag("bucket").over(w))
-        .withColumn("origin", F.min("bucket").over(whole))
-        .withColumn("n_snapshots", F.count("*").over(whole))
+        resampled.where(F.col("feed").isNotNull() & F.col("bucket").isNotNull())
+        .select(
+            "*",
+            F.dense_rank().over(by_time).cast("bigint").alias("snapshot_no"),
+            F.max("bucket").over(by_time.rangeBetween(Window.unboundedPreceding, -1)).alias("prev_bucket"),
+            F.min("bucket").over(whole).alias("origin"))
+        .withColumn("n_snapshots", F.max("snapshot_no").over(whole))
     )
 
 
+def number_snapshots(resampled: DataFrame) -> DataFrame:
+    """Each feed's snapshots once, numbered as by ``with_snapshots``."""
+    return with_snapshots(resampled.select("feed", "bucket").distinct())
+
+
 def dense_grid(resampled: DataFrame) -> DataFrame:
     """Snapshots x coins per feed, with a null price where a coin has no tick.
 
@@ -110,12 +113,18 @@ def dense_grid(resampled: DataFrame) -> DataFrame:
     count snapshots, not ticks.  Its size per feed is snapshots x coins, both
     bounded (by the time span and the coin dimension).
     """
-    snaps = number_snapshots(resampled)
-    coins = resampled.select("feed", "coin_id").distinct()
-    prices = resampled.select("feed", "coin_id", "bucket", "price")
+    snapshot = ["feed", "bucket", "snapshot_no", "prev_bucket", "origin", "n_snapshots"]
+    steps = (
+        with_snapshots(resampled.select("feed", "coin_id", "bucket", "price"))
+        .withColumn("coins", F.collect_set(F.struct("coin_id")).over(Window.partitionBy("feed")))
+        .groupBy(*snapshot)
+        .agg(F.any_value("coins").alias("coins"), F.collect_list(F.struct("coin_id", "price")).alias("priced"))
+    )
     return (
-        snaps.join(coins, "feed")
-        .join(prices, ["feed", "coin_id", "bucket"], "left")
+        steps.select(*snapshot, "priced", F.explode("coins").alias("coin"))
+        .select(*snapshot, F.col("coin.coin_id").alias("coin_id"),
+                F.try_element_at(F.filter("priced", lambda p: p["coin_id"] == F.col("coin.coin_id")),
+                                 F.lit(1))["price"].alias("price"))
     )
 
 

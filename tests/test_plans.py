@@ -47,3 +47,13 @@ def test_payload_parsing_is_built_in(spark):
                ingest_plans.split_payload_errors):
         p = plan(fn(spark, folder()))
         assert "PythonUDF" not in p and "EvalPython" not in p
+
+
+def test_boards_read_raw_ticks_once(spark):
+    for fn in (tick_plans.board_history, tick_plans.latest_board, tick_plans.dense_snapshot_grid):
+        assert plan(fn(spark, folder())).count("FileScan parquet") == 1
+
+
+def test_retention_reads_no_quotes(spark):
+    p = plan(history_plans.history_retention(spark, folder()))
+    assert "quotes" not in p
