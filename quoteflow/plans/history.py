@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteflow import sinks
 from quoteflow.operators import history as H
 from quoteflow.sources import read_table
+from quoteflow.streaming.common import run_folder
 
 
 def _docs(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,9 +19,16 @@ def _dims(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "feeds"), read_table(spark, folder, "coins")
 
 
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write a job's result as a table in a new run folder and return the table."""
+    path = run_folder(rows.sparkSession, job)
+    sinks.write_table(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def history_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents each feed keeps under the 50-snapshot eviction rule."""
-    return H.history_retention(_docs(spark, folder))
+    """Documents each feed keeps under the 50-snapshot eviction rule, stored as the current history."""
+    return _stored(H.history_retention(_docs(spark, folder)), "history")
 
 
 def history_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,8 +72,11 @@ def recent_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """History documents deduplicated by document id."""
-    return H.history_upsert_rows(_docs(spark, folder))
+    """History documents merged into a table by document id, partitioned by insert date."""
+    docs, path = _docs(spark, folder), run_folder(spark, "documents")
+    sinks.merge_history(docs, path, None)
+    return spark.read.schema(docs.schema).parquet(path).select(
+        "doc_id", "feed", "source", "inserted_at", "timestamp", F.size("quotes").alias("n_quotes"))
 
 
 def scan_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +85,8 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_trend_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Least-squares trend per feed and tracked coin over retained history."""
-    return H.fit_trend_models(_docs(spark, folder), *_dims(spark, folder))
+    """Least-squares trend per feed and tracked coin over retained history, stored as a table of models."""
+    return _stored(H.fit_trend_models(_docs(spark, folder), *_dims(spark, folder)), "models")
 
 
 def one_shot_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +95,8 @@ def one_shot_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed's forecast as a JSON record."""
-    return H.forecast_records(_docs(spark, folder), *_dims(spark, folder))
+    """Each feed's forecast as a JSON record, stored in a forecast table."""
+    return _stored(H.forecast_records(_docs(spark, folder), *_dims(spark, folder)), "forecasts")
 
 
 def asset_coverage(spark: SparkSession, folder: str) -> DataFrame:

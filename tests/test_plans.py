@@ -2,9 +2,10 @@
 
 import os
 
-from quoteflow.plans import history as history_plans
+from quoteflow.operators.history import history_retention
 from quoteflow.plans import ingest as ingest_plans
 from quoteflow.plans import ticks as tick_plans
+from quoteflow.sources import read_table
 from tests.conftest import data_root
 
 
@@ -31,7 +32,7 @@ def test_lookback_filter_reaches_the_scan(spark):
 
 
 def test_retention_limits_each_feed_before_the_shuffle(spark):
-    p = plan(history_plans.history_retention(spark, folder()))
+    p = plan(history_retention(read_table(spark, folder(), "history_docs")))
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
@@ -55,5 +56,5 @@ def test_boards_read_raw_ticks_once(spark):
 
 
 def test_retention_reads_no_quotes(spark):
-    p = plan(history_plans.history_retention(spark, folder()))
+    p = plan(history_retention(read_table(spark, folder(), "history_docs")))
     assert "quotes" not in p
