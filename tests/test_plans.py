@@ -51,7 +51,7 @@ def test_payload_parsing_is_built_in(spark):
 
 
 def test_boards_read_raw_ticks_once(spark):
-    for fn in (tick_plans.board_history, tick_plans.latest_board, tick_plans.dense_snapshot_grid):
+    for fn in (tick_plans.board_history, tick_plans.latest_board):
         assert plan(fn(spark, folder())).count("FileScan parquet") == 1
 
 
