@@ -16,8 +16,14 @@ from quoteflow.llm.shared import shared_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without any letters."""
-    found = language.recognise(F.col("text"), language.learn(docs))
+    """Drop documents in no recognisable language: those without any letters.
+
+    A corpus without language labels teaches no languages, so there the letters alone decide.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
+    found = language.recognise(F.col("text"), model)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
 

@@ -139,6 +139,18 @@ def recognise(text: Column, model: LanguageModel) -> Column:
     return run(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null.  `recognise` names a language for these texts only."""
+    @F.arrow_udf("boolean")
+    def run(texts: pa.Array) -> pa.Array:
+        found = [np.empty(0, dtype=bool)]
+        for _, piece in _texts(pa.table({"text": texts})):
+            found.append(bundle(piece)[1])
+        return pa.array(np.concatenate(found))
+
+    return run(text)
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, lang_pred, score (the cosine, 0 to 1).
 
