@@ -31,3 +31,11 @@ def test_documents_without_language_labels_are_kept(spark, tmp_path):
     spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in texts.items()], schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2}
+
+
+def test_repeated_rows_count_once(spark, tmp_path):
+    rows = [(1, "a text that came three times", "en", "s", 28)] * 3 + [(2, "another one came once", "en", "s", 21)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 2]
