@@ -30,6 +30,17 @@ def _arrival_desc() -> list[Column]:
     return [F.col("inserted_at").desc(), F.col("doc_id").desc()]
 
 
+def _top_by_text(rows: DataFrame, key: str, text: str, arrival: list[Column], cap: int) -> DataFrame:
+    """Per key, the array ``_top`` of its ``cap`` rows with the greatest ``text`` (ties: later arrival).
+
+    Exact copies of a row share its rank; they are dropped before rows are
+    gathered, so an array never holds more than ``cap`` rows.
+    """
+    by_text = Window.partitionBy(key).orderBy(F.col(text).desc(), *arrival)
+    top = rows.withColumn("_rk", F.dense_rank().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
+    return top.distinct().groupBy(key).agg(F.collect_list(F.struct(*rows.columns)).alias("_top"))
+
+
 def retain_latest(rows: DataFrame, key: str, text: str, arrival: list[Column], cap: int = HISTORY_CAP) -> DataFrame:
     """Rows a key holds after all inserts under the evict-then-insert rule.
 
@@ -41,14 +52,11 @@ def retain_latest(rows: DataFrame, key: str, text: str, arrival: list[Column], c
     of a row share its rank and are dropped among the few rows left.
     """
     by_arrival = Window.partitionBy(key).orderBy(*arrival)
-    by_text = Window.partitionBy(key).orderBy(F.col(text).desc(), *arrival)
     newest = rows.withColumn("_rk", F.dense_rank().over(by_arrival)).where("_rk = 1").drop("_rk")
-    top = rows.withColumn("_rk", F.dense_rank().over(by_text)).where(F.col("_rk") <= cap).drop("_rk")
     # Spark may zip the partitions of a union of two sides that are both split by key although adaptive
     # execution has merged them differently, so the sides meet in a join of short lists instead.
-    row = F.struct(*rows.columns)
-    tops = top.groupBy(key).agg(F.collect_list(row).alias("_top"))
-    news = newest.groupBy(F.col(key).alias("_key")).agg(F.any_value(row).alias("_new"))
+    tops = _top_by_text(rows, key, text, arrival, cap)
+    news = newest.groupBy(F.col(key).alias("_key")).agg(F.any_value(F.struct(*rows.columns)).alias("_new"))
     cand = (
         tops.join(news, F.col(key).eqNullSafe(F.col("_key")))
         .select(F.inline(F.array_union("_top", F.array("_new"))))

@@ -43,6 +43,16 @@ def test_retention_equals_eviction_for_any_arrival_order(spark, docs, cap):
     assert got == want
 
 
+def test_copies_of_a_document_are_not_gathered(spark):
+    # Made-up documents: one of them was delivered 5,000 times.
+    rows = [(f"d{i}", "f1", "live", BASE + dt.timedelta(seconds=i), f"2024-01-01T00:0{i}:00.000Z", [("a", "A", 1.0)])
+            for i in [0, 1] + [2] * 5000]
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["history_docs"])
+    arrival = [F.col("inserted_at").desc(), F.col("doc_id").desc()]
+    assert [len(r._top) for r in H._top_by_text(df, "feed", "timestamp", arrival, 2).collect()] == [2]
+    assert sorted(r.doc_id for r in H.retained(df, 2).collect()) == ["d1", "d2"]
+
+
 def test_shifting_time_leaves_slopes_and_predictions_unchanged(spark):
     pts = read_table(spark, os.path.join(data_root(), "sf0.01"), "price_ticks").where(
         "price IS NOT NULL AND NOT isnan(price)").select(
