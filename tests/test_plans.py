@@ -2,8 +2,8 @@
 
 import os
 
+from quoteflow.operators import ingest as I
 from quoteflow.operators.history import history_retention
-from quoteflow.plans import ingest as ingest_plans
 from quoteflow.plans import ticks as tick_plans
 from quoteflow.sources import read_table
 from tests.conftest import data_root
@@ -44,9 +44,11 @@ def test_raw_ticks_are_partially_aggregated_before_any_shuffle(spark):
 
 
 def test_payload_parsing_is_built_in(spark):
-    for fn in (ingest_plans.live_listing_ingest, ingest_plans.backfill_history_load,
-               ingest_plans.split_payload_errors):
-        p = plan(fn(spark, folder()))
+    listings, requests, feeds, coins = (read_table(spark, folder(), name) for name in (
+        "listing_responses", "history_responses", "feeds", "coins"))
+    for df in (I.live_listing_ingest(listings, feeds, coins), I.backfill_history_load(requests, feeds, coins),
+               I.split_payload_errors(listings, requests)):
+        p = plan(df)
         assert "PythonUDF" not in p and "EvalPython" not in p
 
 
