@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 WINDOW, GRAM, RUN = 13, 5, 9
 #: What lies between words: everything of ASCII but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: A gram is one long: 34 bits of its hash, then its place, which no text is long enough to exceed.
 _PLACE_BITS = 30
 
 
 def words(text: Column) -> Column:
     """The words of a text with A-Z lower-cased; none for null."""
-    lower = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    lower = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
     return F.array_remove(F.split(lower, BETWEEN), "")
 
 

@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, embeddings, language, mixing, phrases, simhash, suffixes, token_counts, toxicity, url_filter
+from . import (
+    decontamination,
+    embeddings,
+    language,
+    merkle,
+    mixing,
+    phrases,
+    sharding,
+    simhash,
+    suffixes,
+    token_counts,
+    toxicity,
+    url_filter,
+    whitening,
+)
+from .shared import checkpointed, shared_folder
 
 #: Which sites are taken and which are not; the longest rule that fits a URL decides.
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -86,3 +102,37 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn(docs.join(labels, "doc_id"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "quoted")
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest and proof in the manifest, and whether it still verifies.
+
+    A third of the documents stand for damaged ones: their texts are taken in lower case.
+    """
+    docs = _table(spark, folder, "documents")
+    known = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", decontamination.UPPER, decontamination.LOWER)
+    damaged = F.when(_fold(3) == 0, merkle.row_digest(*known, lower))
+    found = merkle.build_manifest(docs, "doc_id", "lang", merkle.row_digest(*known, F.col("text")), damaged).rows
+    beside = F.array_join(F.zip_with("left", "right", lambda a, b: F.concat(a, b)), "")
+    version = F.when(F.size("copied") > 0, F.element_at("copied", -1)).otherwise(F.col("altered"))
+    folded = F.when(F.col("altered").isNull(), merkle.fold(F.col("digest"), F.col("left"), F.col("right"))).otherwise(version)
+    return found.select(F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+                        F.sha2(beside, 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first eight whitened components, with copies counted in the fit."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard of 24, equal in bytes, and its row there; the slot map is stored beside checkpoints."""
+    measured = checkpointed(sharding.measure(_table(spark, folder, "documents")))
+    maps = f"{shared_folder(spark)}/slot-maps-{uuid.uuid4().hex}"
+    sharding.save_map(sharding.plan_map(measured, shards=24), maps, version=1)
+    return sharding.number_in_shards(measured, sharding.read_map(spark, maps)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("row").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"))
