@@ -81,9 +81,9 @@ def _blocks(nodes: DataFrame, height: int) -> DataFrame:
 
 
 def _lay_paths(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
-    """Add the path of every node, and the ancestors copied for its `altered` digest if it has one.
+    """Add the path of every node, its tree's root, and the ancestors copied for its `altered` digest if it has one.
 
-    `above` has the path of each block (tree, at, left, right).
+    `above` has the path of each block and its tree's root (tree, at, left, right, subroot).
     """
     def lay(rows: pa.Table, block: pa.Table) -> pa.Table:
         rows = rows.sort_by("at")
@@ -100,26 +100,26 @@ def _lay_paths(nodes: DataFrame, above: DataFrame, height: int) -> DataFrame:
         rows = rows.drop_columns(["_block"])
         for name, found in (("left", left), ("right", right), ("copied", copies)):
             rows = rows.append_column(name, pa.array(found, text))
-        return rows
+        return rows.append_column("subroot", pa.repeat(block["subroot"][0], len(rows)))
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema)
     nodes = nodes.withColumn("_block", F.floor(F.col("at") / FAN**height))
     return nodes.groupBy("tree", "_block").cogroup(above.groupBy("tree", "at")).applyInArrow(
-        lay, f"{columns}, {_PATH}, copied array<string>")
+        lay, f"{columns}, {_PATH}, copied array<string>, subroot string")
 
 
-def _climb(nodes: DataFrame, largest: int, height: int) -> tuple[DataFrame, DataFrame]:
-    """For blocks of all trees: their paths within the tree (tree, at, left, right); and each tree's root.
+def _climb(nodes: DataFrame, largest: int, height: int) -> DataFrame:
+    """For blocks of all trees: their path within the tree, and its root (tree, at, left, right, subroot).
 
     `largest` is the number of leaves of the largest tree.
     """
     blocks = checkpointed(_blocks(nodes, height))
     none = F.array().cast("array<string>")
     if largest <= FAN**height:
-        return blocks.select("tree", "at", none.alias("left"), none.alias("right")), blocks.select("tree", "digest")
-    above, roots = _climb(blocks, -(-largest // FAN**height), height)
+        return blocks.select("tree", "at", none.alias("left"), none.alias("right"), F.col("digest").alias("subroot"))
+    above = _climb(blocks, -(-largest // FAN**height), height)
     found = _lay_paths(blocks.withColumn("altered", F.lit(None).cast("string")), above, height)
-    return found.select("tree", "at", "left", "right"), roots
+    return found.select("tree", "at", "left", "right", "subroot")
 
 
 def _in_order(leaves: DataFrame, few: int = 100_000) -> tuple[DataFrame, int]:
@@ -167,20 +167,18 @@ def build_manifest(docs: DataFrame, key: str, group: str, digest: Column, altere
     altered = F.lit(None).cast("string") if altered is None else altered
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     leaves, largest = _in_order(docs.select(tree.alias("tree"), F.col(key).alias("key"), digest.alias("digest"), altered.alias("altered")))
-    above, subroots = _climb(leaves, largest, height)
+    above = _climb(leaves, largest, height)
     every = Window.partitionBy()  # a row per group
-    tops = subroots.select(F.lit("").alias("tree"), (F.row_number().over(every.orderBy("tree")) - 1).cast("long").alias("at"),
-                           F.count("*").over(every).alias("total"), "digest", F.lit(None).cast("string").alias("altered"),
-                           F.col("tree").alias("group"))
-    tops = checkpointed(tops)
-    over, root = _climb(tops, tops.count(), height)
-    one = root.first()  # a single digest, or none without rows
-    tops = checkpointed(_lay_paths(tops, over, height).select(
-        F.col("group").alias("tree"), F.col("digest").alias("subroot"), F.lit(one and one["digest"]).cast("string").alias("root"),
+    tops = checkpointed(above.where("at = 0").select(
+        F.lit("").alias("tree"), (F.row_number().over(every.orderBy("tree")) - 1).cast("long").alias("at"), F.count("*").over(every).alias("total"),
+        F.col("subroot").alias("digest"), F.lit(None).cast("string").alias("altered"), F.col("tree").alias("group")))
+    tops = checkpointed(_lay_paths(tops, _climb(tops, tops.count(), height), height).select(
+        F.col("group").alias("tree"), F.col("digest").alias("subroot"), F.col("subroot").alias("root"),
         F.col("left").alias("_left"), F.col("right").alias("_right")))
     above = above.join(tops.select("tree", "_left", "_right"), "tree").select(
-        "tree", "at", F.concat("left", "_left").alias("left"), F.concat("right", "_right").alias("right"))
-    rows = _lay_paths(leaves, above, height).join(tops.select("tree", "subroot", "root"), "tree")
+        "tree", "at", F.concat("left", "_left").alias("left"), F.concat("right", "_right").alias("right"), "subroot")
+    one = tops.first()  # all groups have the same root; none without rows
+    rows = _lay_paths(leaves, above, height).withColumn("root", F.lit(one and one["root"]).cast("string"))
     name = F.when(F.col("tree") != "", F.substring("tree", 2, 1 << 30))
     return Manifest(rows.select("key", "digest", "altered", "subroot", "root", "left", "right", "copied"),
                     tops.select(name.alias("group"), "subroot", "root"))
