@@ -44,6 +44,7 @@ def bundle(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ends = np.cumsum([len(t.lower()) + 2 for t in texts])
     letter = _is_letter(codes)
     keep = letter | np.r_[True, letter[:-1]]
+    keep[np.r_[0, ends[:-1]].astype(np.int64)] = True  # a blank before each text, so that a single letter is a sequence too
     places = np.flatnonzero(keep)
     codes = np.where(letter, codes, 0x20)[places].astype(np.uint64)
     owner = np.searchsorted(ends, places, "right")
@@ -87,7 +88,7 @@ class LanguageModel:
         vectors, known = bundle(texts)
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        cosines = _unit(vectors) @ self.prototypes.T
+        cosines = np.einsum("td,ld->tl", _unit(vectors), self.prototypes)  # the same for a text in any batch
         best = cosines.argmax(axis=1)
         names = [self.languages[k] if ok else UNKNOWN for k, ok in zip(best.tolist(), known.tolist())]
         return names, np.where(known, cosines.max(axis=1).clip(0, 1), 0).astype(float)

@@ -1,4 +1,7 @@
 import os
+from collections import Counter
+
+import numpy as np
 
 from quoteflow.llm import language, queries
 
@@ -23,3 +26,30 @@ def test_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
     nothing = language.learn(docs.where("false"))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
+
+
+def test_short_texts_and_places_in_a_batch(spark):
+    texts = ["a", "好", "12 b!", "é", "- -", "", "the dog", "x" * 5000, "a"]
+    docs = spark.createDataFrame([(1, "the cat and a dog", "en"), (2, "der hund und die katze", "de")], "doc_id long, text string, lang string")
+    model = language.learn(docs)
+    names, scores = model.predict(texts)
+    assert [n == language.UNKNOWN for n in names] == [False, False, False, False, True, True, False, False, False]
+    for i, text in enumerate(texts):
+        assert model.predict([text]) == ([names[i]], np.array([scores[i]]))
+    assert model.predict(texts[::-1])[0] == names[::-1] and (model.predict(texts[::-1])[1] == scores[::-1]).all()
+
+
+def test_bundles_equal_sums_over_all_sequences():
+    texts = ["Ab, b-c!", "z", "", "ab ab"]
+    found, known = language.bundle(texts)
+    vector = lambda c: language._letter_vectors(np.array([ord(c)], dtype=np.uint64))[0].astype(int)
+    for text, got, has in zip(texts, found, known):
+        line = " " + " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) + " "
+        grams = Counter(line[i: i + 3] for i in range(len(line) - 2) if line[i: i + 2].strip())
+        want = sum((n * vector(g[0]) * np.roll(vector(g[1]), 1) * np.roll(vector(g[2]), 2) for g, n in grams.items()), np.zeros(language.DIMENSIONS))
+        assert has == bool(text) and (got == want).all()
+
+
+def test_equal_cosines_go_to_the_first_language(spark):
+    docs = spark.createDataFrame([(1, "same text", "b"), (2, "same text", "a")], "doc_id long, text string, lang string")
+    assert language.learn(docs).predict(["same text"])[0] == ["a"]
