@@ -55,6 +55,12 @@ def test_short_items_are_one_window(spark):
     assert _found(spark, docs, items) == _expected(docs, items)
 
 
+def test_long_texts_of_one_word(spark):
+    docs = [(1, "0 " * 250_000), (2, "0 " * 12), (3, "0 " * 13 + "1 " + "0 " * 300), (4, "0 1 " * 50_000)]
+    found = _found(spark, docs, [(1, "0 " * 60), (2, "0 " * 90), (3, "0 1 0"), (4, "0 1 " * 40)])
+    assert found == {1: (250_000, 250_000, ["1", "2"]), 2: (12, 0, []), 3: (314, 314, ["1", "2", "3"]), 4: (100_000, 100_000, ["3", "4"])}
+
+
 def test_empty_tables(spark):
     assert _found(spark, [], [(1, "a b c")]) == {}
     assert _found(spark, [(1, "a b c")], []) == {1: (3, 0, [])}

@@ -39,3 +39,15 @@ def test_repeated_rows_count_once(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [1, 2]
+
+
+def test_short_texts_wanted_languages_and_clashing_columns(spark, tmp_path):
+    rows = [(1, "a", "en"), (2, "好", "de"), (3, "the dog and the cat", "en"), (4, "der hund und die katze", "de"), (5, "die katze", None)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int, size int, taken string, _part int"
+    docs = spark.createDataFrame([(*r, "s", len(r[1]), 7, "x", 1) for r in rows], schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {1, 2, 3, 4, 5} and found[3]["size"] == 5 and found[3].taken >= 5 and found[5].lang == "de"
+    german = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path), wanted=["de"])
+    assert {4, 5} <= {r.doc_id for r in german.collect()} <= {2, 4, 5} and german.columns == docs.columns
