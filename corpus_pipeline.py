@@ -7,6 +7,7 @@ adds how many words the mix takes from each.  Run it with ``run(spark, folder)``
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ from quoteflow.llm import decontamination, language, mixing, phrases, simhash
 from quoteflow.llm.shared import shared_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] | None = None) -> DataFrame:
     """Drop documents in no recognisable language: those without any letters.
 
-    A corpus without language labels teaches no languages, so there the letters alone decide.
+    `wanted` keeps only documents recognised as one of these languages.  A document without a language
+    label gets the recognised one.  A corpus without any labels teaches no languages, so there the
+    letters alone decide, and `wanted` can't be used.
     """
     model = language.learn(docs)
     if not model.languages:
+        if wanted is not None:
+            raise ValueError("no document has a language label to learn from")
         return docs.where(language.has_letters(F.col("text")))
-    found = language.recognise(F.col("text"), model)
-    return docs.where(found["lang_pred"] != language.UNKNOWN)
+    name = language.recognise(F.col("text"), model)["lang_pred"]
+    keep = F.col("_found") != language.UNKNOWN if wanted is None else F.col("_found").isin(list(wanted))
+    return docs.withColumn("_found", name).where(keep).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +61,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with `taken`: the words taken of each, repeats counted."""
+    """The documents that the mix takes, with their `size` in words and `taken`: the words taken of each, repeats counted.
+
+    Columns of these names that documents already have are replaced.
+    """
     found = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
+    docs = docs.drop("size", "taken")
     return docs.join(found, "doc_id").select(*docs.columns, "size", "taken")
 
 
