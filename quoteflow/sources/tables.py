@@ -34,6 +34,10 @@ TABLE_SCHEMAS: dict[str, str] = {
         "topic string, `partition` int, `offset` bigint, key binary, value binary, "
         "`timestamp` timestamp, timestampType int"
     ),
+    "delivered_messages": (
+        "topic string, `partition` int, `offset` bigint, key binary, value binary, "
+        "`timestamp` timestamp, timestampType int, batch_id bigint, delivered_at timestamp"
+    ),
     "history_docs": (
         "doc_id string, feed string, source string, inserted_at timestamp, "
         "`timestamp` string, quotes array<struct<slug: string, symbol: string, price: double>>"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.plans import history as history_plans
 from quoteflow.plans import ingest as ingest_plans
+from quoteflow.plans import streams as stream_plans
 from quoteflow.plans import ticks as tick_plans
 from quoteflow.plans import topic as topic_plans
 from quoteflow.plans.reference_sql import reference_sql
@@ -210,7 +211,7 @@ def test_stream_history_equals_step_by_step_eviction(spark, name):
     want = sorted((a[0], a[5], a[6], a[7][0] if a[7] else None, a[7][1] if a[7] else None)
                   for h in held.values() for _, a in h)
     got = sorted((r.feed, r.source, r.snapshot_ts, r.partition, r.offset)
-                 for r in topic_plans.stream_history(spark, path).collect())
+                 for r in stream_plans.stream_history(spark, path).collect())
     assert got == want
 
 
