@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import sinks
 from quoteflow.operators import history as H
+from quoteflow.operators import stored as S
 from quoteflow.sources import read_table
 from quoteflow.streaming.common import run_folder
 
@@ -110,3 +111,15 @@ def wide_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
     feeds, coins = _dims(spark, folder)
     return H.wide_snapshots(_docs(spark, folder), feeds, coins, tracked_slugs(feeds, coins))
+
+
+def stored_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored price beside the latest raw tick at its time."""
+    return S.stored_price_check(_docs(spark, folder), read_table(spark, folder, "price_ticks"), _dims(spark, folder)[1])
+
+
+def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices that fill the history's missing steps; a history document is written for each step."""
+    prices = _stored(S.gap_prices(_docs(spark, folder), read_table(spark, folder, "price_ticks"), *_dims(spark, folder)), "gap-prices")
+    sinks.merge_history(S.gap_documents(prices), run_folder(spark, "gap-documents"), None)
+    return prices

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteflow import sinks
 from quoteflow.operators import board as B
+from quoteflow.operators import price_model
 from quoteflow.operators import quality as Q
 from quoteflow.operators import ticks as T
+from quoteflow.operators.windows import trend_window_selection as select_windows
 from quoteflow.sources import read_table
+from quoteflow.streaming.common import run_folder
 
 # Instant at which the start-up backfill window is cut in the lookback query.
 LOOKBACK_AS_OF = dt.datetime(2024, 5, 20, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -121,3 +126,23 @@ def forecast_horizon_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 def feed_consensus_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's five-minute price against the cross-feed median."""
     return Q.feed_consensus_price(_ticks(spark, folder))
+
+
+def trend_window_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """How far trend forecasts over 1, 10, 25, 50 and 100 snapshots were off, per coin."""
+    return select_windows(B.priced_series(_ticks(spark, folder)))
+
+
+def trained_price_model(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Forecasts of the last week by a model trained on the time before it, stored and loaded again."""
+    out = run_folder(spark, "price-model")
+    sinks.write_table(price_model.price_features(B.board_history(_ticks(spark, folder))), f"{out}/features")
+    rows = spark.read.parquet(f"{out}/features")
+    cutoff = F.lit(rows.agg(F.max("bucket_start") - F.make_dt_interval(F.lit(days))).first()[0]).cast("timestamp")
+    before, week = rows.where(F.col("bucket_start") < cutoff), rows.where(F.col("bucket_start") >= cutoff)
+    if before.where("move IS NOT NULL").isEmpty():
+        known = F.lit(not before.isEmpty())
+        return week.select("feed", "coin_id", "bucket_start", "actual", "trend_prediction",
+                           F.when(known, F.col("trend_prediction")).alias("model_prediction"))
+    price_model.train(before).save(f"{out}/model")
+    return price_model.forecast(week, PipelineModel.load(f"{out}/model"))
