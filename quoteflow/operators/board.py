@@ -21,7 +21,7 @@ from quoteflow.functions import (
     pct_change,
     prediction_error,
 )
-from quoteflow.operators.ticks import dense_grid, number_snapshots, resample, with_snapshots
+from quoteflow.operators.ticks import dense_grid, number_snapshots, placed, resample, with_snapshots
 from quoteflow.operators.trend import rolling_step_fits, step_fit_columns, step_prediction
 
 BOARD_COLUMNS = [
@@ -181,7 +181,7 @@ def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECON
     at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"),
                             F.lit(0).alias("_grid"))
     snaps = number_snapshots(res).select("feed", "bucket", "snapshot_no", "origin")
-    coins = res.select("feed", "coin_id").distinct()
+    coins = placed(res).select("feed", "coin_id").distinct()
     grid = snaps.join(coins, "feed").select("feed", "coin_id", "snapshot_no", "bucket", "origin",
                                             F.lit(1).alias("_grid"))
     # Events and grid rows meet in one window: at each snapshot the event row sorts first, so

@@ -81,29 +81,31 @@ def ohlc_bars(ticks: DataFrame, step_s: int = BUCKET_SECONDS) -> DataFrame:
 
 
 def with_snapshots(resampled: DataFrame) -> DataFrame:
-    """Add to every row its snapshot's place among the feed's snapshots (steps with a usable tick).
+    """Add to every row its snapshot's place among the feed's snapshots (see ``number_snapshots``)."""
+    return placed(resampled).join(number_snapshots(resampled), ["feed", "bucket"])
+
+
+def placed(resampled: DataFrame) -> DataFrame:
+    """Prices with a feed, a coin and a time; others belong to no snapshot."""
+    return resampled.where("feed IS NOT NULL AND coin_id IS NOT NULL AND bucket IS NOT NULL AND price IS NOT NULL")
+
+
+def number_snapshots(resampled: DataFrame) -> DataFrame:
+    """Each feed's snapshots (steps with a usable tick) once: feed, bucket and their place.
 
     Adds snapshot_no (from 1 in time order), prev_bucket (the feed's preceding
-    snapshot), origin (the feed's first snapshot) and n_snapshots.  Rows are
-    numbered where they lie, in one sort per feed, so ticks are read only once.
-    Rows without a feed or time belong to no snapshot and go.
+    snapshot), origin (the feed's first snapshot) and n_snapshots.  Only distinct
+    steps are ordered over a whole feed: one row per five minutes, whatever its
+    coins and ticks.  Rows without a feed, coin or time belong to no snapshot and go.
     """
+    # Asking for the price, which is never null, makes this the same aggregate as the one that
+    # the steps are joined to, so that its shuffle is reused and ticks are read only once.
+    steps = placed(resampled).select("feed", "bucket").distinct()
     by_time = Window.partitionBy("feed").orderBy("bucket")
     whole = Window.partitionBy("feed")
-    return (
-        resampled.where(F.col("feed").isNotNull() & F.col("bucket").isNotNull())
-        .select(
-            "*",
-            F.dense_rank().over(by_time).cast("bigint").alias("snapshot_no"),
-            F.max("bucket").over(by_time.rangeBetween(Window.unboundedPreceding, -1)).alias("prev_bucket"),
-            F.min("bucket").over(whole).alias("origin"))
-        .withColumn("n_snapshots", F.max("snapshot_no").over(whole))
-    )
-
-
-def number_snapshots(resampled: DataFrame) -> DataFrame:
-    """Each feed's snapshots once, numbered as by ``with_snapshots``."""
-    return with_snapshots(resampled.select("feed", "bucket").distinct())
+    return steps.select(
+        "feed", "bucket", F.row_number().over(by_time).cast("bigint").alias("snapshot_no"), F.lag("bucket").over(by_time).alias("prev_bucket"),
+        F.min("bucket").over(whole).alias("origin"), F.count("*").over(whole).alias("n_snapshots"))
 
 
 def dense_grid(resampled: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def dense_grid(resampled: DataFrame) -> DataFrame:
     count snapshots, not ticks.  Its size per feed is snapshots x coins, both
     bounded (by the time span and the coin dimension).
     """
-    snaps = number_snapshots(resampled)
+    snaps, resampled = number_snapshots(resampled), placed(resampled)
     coins = resampled.select("feed", "coin_id").distinct()
     prices = resampled.select("feed", "coin_id", "bucket", "price")
     return (

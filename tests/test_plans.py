@@ -52,9 +52,15 @@ def test_payload_parsing_is_built_in(spark):
         assert "PythonUDF" not in p and "EvalPython" not in p
 
 
-def test_boards_read_raw_ticks_once(spark):
-    for fn in (tick_plans.board_history, tick_plans.latest_board):
-        assert plan(fn(spark, folder())).count("FileScan parquet") == 1
+def test_boards_read_raw_ticks_once_and_order_only_steps_over_a_feed(spark):
+    for fn in (tick_plans.board_history, tick_plans.latest_board, tick_plans.rolling_forecast, tick_plans.dense_snapshot_grid):
+        found = fn(spark, folder())
+        found.collect()  # shuffles are reused while the query runs
+        final = plan(found).split("== Initial Plan ==")[0]
+        assert final.count("FileScan parquet") == 1
+        # Windows over a whole feed see distinct steps, so right below them is a distinct (feed, bucket).
+        whole = [part for part in final.split("Window [")[1:] if "coin_id" not in part.split("\n")[0]]
+        assert whole and all("bucket" in part.split("\n")[0] for part in whole)
 
 
 def test_retention_reads_no_quotes(spark):
