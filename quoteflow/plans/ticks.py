@@ -13,6 +13,7 @@ from quoteflow.operators import board as B
 from quoteflow.operators import price_model
 from quoteflow.operators import quality as Q
 from quoteflow.operators import ticks as T
+from quoteflow.operators.correlation import coin_correlations as correlate
 from quoteflow.operators.windows import trend_window_selection as select_windows
 from quoteflow.sources import read_table
 from quoteflow.streaming.common import run_folder
@@ -146,3 +147,8 @@ def trained_price_model(spark: SparkSession, folder: str, days: int = 7) -> Data
                            F.when(known, F.col("trend_prediction")).alias("model_prediction"))
     price_model.train(before).save(f"{out}/model")
     return price_model.forecast(week, PipelineModel.load(f"{out}/model"))
+
+
+def coin_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of coins moves together, from hour to hour."""
+    return correlate(_ticks(spark, folder), read_table(spark, folder, "coins"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["coins", "feeds", "price_ticks", "listing_responses", "history_responses",
-          "snapshot_messages", "history_docs"]
+          "snapshot_messages", "history_docs", "delivered_messages"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
