@@ -137,7 +137,7 @@ def recognise(text: Column, model: LanguageModel) -> Column:
             scores.append(cosines)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    return run(text)
+    return run.asNondeterministic()(text)  # so that a filter on the result does not compute it again
 
 
 def has_letters(text: Column) -> Column:
