@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # The coin dimension has a fixed size (one row per listed coin), so it is
 # always safe to broadcast; feeds grow with the data and are left to the
 # optimizer, which broadcasts them only when their measured size allows.
-COIN_DIMENSION_MAX_ROWS = 10_000
 
 
 def coin_dim(coins: DataFrame) -> DataFrame:

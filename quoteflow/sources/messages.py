@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.functions.jsonvals import is_json_object, json_at, json_double, json_kind, json_text
-from quoteflow.sources.dims import COIN_DIMENSION_MAX_ROWS, feed_coin_lists, feed_coins
+from quoteflow.sources.dims import feed_coin_lists, feed_coins
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -27,14 +27,9 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 def tracked_slugs(feeds: DataFrame, coins: DataFrame) -> list[str]:
     """Sorted slugs tracked by any feed: the fields of the decoding schema.
 
-    The list is bounded by the coin dimension; its size is checked before it
-    is brought to the driver.
+    The coin dimension, which has a fixed size, bounds the list.
     """
-    slugs = feed_coins(feeds, coins).select("slug").distinct()
-    n = slugs.count()
-    if n > COIN_DIMENSION_MAX_ROWS:
-        raise ValueError(f"{n} tracked slugs exceed the coin dimension bound {COIN_DIMENSION_MAX_ROWS}")
-    return sorted(r.slug for r in slugs.collect())
+    return sorted(r.slug for r in feed_coins(feeds, coins).select("slug").distinct().collect())
 
 
 def snapshot_schema(slugs: list[str]) -> T.StructType:
