@@ -22,13 +22,14 @@ def _move(to: Column, since: Column) -> Column:
 
 
 def price_features(board: DataFrame) -> DataFrame:
-    """Board rows with the last known price and the features, all from earlier snapshots only."""
+    """Board rows with the last known price, its age and the features, all from earlier snapshots only."""
     by_coin = Window.partitionBy("feed", "coin_id").orderBy("bucket_start")
     rows = board.select("feed", "coin_id", "bucket_start", "actual", F.col("prediction").alias("trend_prediction"),
-                        F.coalesce("previous", F.lag("actual").over(by_coin)).alias("last_price"))
+                        F.coalesce("previous", F.lag("actual").over(by_coin)).alias("last_price"),
+                        (F.unix_seconds("bucket_start") - F.unix_seconds(F.lag("bucket_start").over(by_coin))).alias("elapsed_s"))
     rows = rows.withColumn("_earlier", F.lag("last_price").over(by_coin))
     return rows.select(
-        "feed", "coin_id", "bucket_start", "actual", "trend_prediction", "last_price",
+        "feed", "coin_id", "bucket_start", "actual", "trend_prediction", "last_price", "elapsed_s",
         F.coalesce(_move(F.col("trend_prediction"), F.col("last_price")), F.lit(0.0)).alias("to_trend"),
         F.coalesce(_move(F.col("last_price"), F.col("_earlier")), F.lit(0.0)).alias("last_move"),
         _move(F.col("actual"), F.col("last_price")).alias("move"))

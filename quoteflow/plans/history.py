@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import sinks
+from quoteflow.functions import usable_price
+from quoteflow.operators import archive as A
 from quoteflow.operators import history as H
 from quoteflow.operators import stored as S
+from quoteflow.operators.health import utc_date
+from quoteflow.operators.reconcile import compare_topic_and_store, lost_documents
 from quoteflow.sources import read_table
 from quoteflow.streaming.common import run_folder
 
@@ -123,3 +127,25 @@ def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
     prices = _stored(S.gap_prices(_docs(spark, folder), read_table(spark, folder, "price_ticks"), *_dims(spark, folder)), "gap-prices")
     sinks.merge_history(S.gap_documents(prices), run_folder(spark, "gap-documents"), None)
     return prices
+
+
+def price_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded price in one table of five-minute steps, stored by UTC day."""
+    feeds, coins = _dims(spark, folder)
+    read = lambda name: read_table(spark, folder, name)
+    observed = [read("price_ticks").select(*A.OBSERVED).where(usable_price("price")),
+                *A.response_prices(read("listing_responses"), read("history_responses")),
+                *(A.topic_prices(read(t), feeds, coins) for t in ("snapshot_messages", "delivered_messages")),
+                *(A.document_prices(read(t), coins) for t in ("history_docs", "stored_snapshots"))]
+    rows, path = A.price_archive(observed, coins), run_folder(spark, "price-archive")
+    # A feed has at most a few hundred steps a day, so no feed and day outgrows a task.
+    rows.withColumn("day", utc_date("bucket_start")).repartition("day", "feed").write.partitionBy("day").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def topic_store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots on which topic and store differ; a document is written for each one that the store lost."""
+    found = _stored(compare_topic_and_store(read_table(spark, folder, "delivered_messages"), read_table(spark, folder, "stored_snapshots"),
+                                            *_dims(spark, folder)), "topic-and-store")
+    sinks.merge_history(lost_documents(found), run_folder(spark, "lost-documents"), None)
+    return found.select("feed", "snapshot_ts", "problem", "n_coins")

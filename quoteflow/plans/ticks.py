@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import sinks
 from quoteflow.operators import board as B
-from quoteflow.operators import price_model
+from quoteflow.operators import price_model, ranges
 from quoteflow.operators import quality as Q
 from quoteflow.operators import ticks as T
 from quoteflow.operators.correlation import coin_correlations as correlate
@@ -134,13 +134,18 @@ def trend_window_selection(spark: SparkSession, folder: str) -> DataFrame:
     return select_windows(B.priced_series(_ticks(spark, folder)))
 
 
-def trained_price_model(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    """Forecasts of the last week by a model trained on the time before it, stored and loaded again."""
-    out = run_folder(spark, "price-model")
+def _before_and_since(spark: SparkSession, folder: str, out: str, days: int) -> tuple[DataFrame, DataFrame]:
+    """Board rows with the price model's features, stored once: those before the last days, and the rest."""
     sinks.write_table(price_model.price_features(B.board_history(_ticks(spark, folder))), f"{out}/features")
     rows = spark.read.parquet(f"{out}/features")
     cutoff = F.lit(rows.agg(F.max("bucket_start") - F.make_dt_interval(F.lit(days))).first()[0]).cast("timestamp")
-    before, week = rows.where(F.col("bucket_start") < cutoff), rows.where(F.col("bucket_start") >= cutoff)
+    return rows.where(F.col("bucket_start") < cutoff), rows.where(F.col("bucket_start") >= cutoff)
+
+
+def trained_price_model(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Forecasts of the last week by a model trained on the time before it, stored and loaded again."""
+    out = run_folder(spark, "price-model")
+    before, week = _before_and_since(spark, folder, out, days)
     if before.where("move IS NOT NULL").isEmpty():
         known = F.lit(not before.isEmpty())
         return week.select("feed", "coin_id", "bucket_start", "actual", "trend_prediction",
@@ -152,3 +157,11 @@ def trained_price_model(spark: SparkSession, folder: str, days: int = 7) -> Data
 def coin_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each pair of coins moves together, from hour to hour."""
     return correlate(_ticks(spark, folder), read_table(spark, folder, "coins"))
+
+
+def forecast_ranges(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """The last week's forecasts with the range that holds nine of ten prices, learned from the time before and stored."""
+    out = run_folder(spark, "forecast-ranges")
+    before, week = _before_and_since(spark, folder, out, days)
+    sinks.write_table(ranges.learn_ranges(before), f"{out}/ranges")
+    return ranges.forecast_ranges(week, spark.read.parquet(f"{out}/ranges"))

@@ -42,6 +42,10 @@ TABLE_SCHEMAS: dict[str, str] = {
         "doc_id string, feed string, source string, inserted_at timestamp, "
         "`timestamp` string, quotes array<struct<slug: string, symbol: string, price: double>>"
     ),
+    "stored_snapshots": (
+        "doc_id string, feed string, inserted_at timestamp, "
+        "`timestamp` string, quotes array<struct<slug: string, symbol: string, price: double>>"
+    ),
 }
 
 
