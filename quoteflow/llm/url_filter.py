@@ -2,8 +2,9 @@
 
 The URLs that rules allow and those that they block each train a Markov model whose order varies: a
 character's chance after its three predecessors leans on the shorter contexts as far as the longer
-ones are rare.  A URL's score is the mean log ratio of both models over its characters; it is allowed
-above the midpoint between the mean scores of the two training sets.
+ones are rare.  A URL's score is the mean log ratio of both models over its characters.  A fifth of the
+decided URLs is held back from training; the midpoint between the mean scores of their two sides
+parts allowed from blocked.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from .shared import checkpointed
 
 ORDER = 3
+#: Parts that share the URLs of each character sequence, since some sequences are in nearly all URLs.
+SPREAD = 32
 _PAD = "\x02" * ORDER
 
 
@@ -64,21 +67,27 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
     `pages` has page_id, which is unique, and url; other columns are ignored.  `score` is null where a
     rule decides.  A URL without characters, or any if one side has no training URLs, scores 0 and is
-    allowed.  Counts cover every URL that a rule decides.
+    allowed.  Counts cover every URL that a rule decides, but for those held back: where crc32 of the URL
+    is divisible by 5, so copies of a URL stay together.  If one side has none held back, the training
+    URLs set the threshold.
     """
     host, path = split_url(F.col("url"))
     pages = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     pages = checkpointed(pages.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)))
     text = F.concat(F.lit(_PAD), F.lower(F.coalesce("url", F.lit(""))), F.lit("\x03"))
     places = F.sequence(F.lit(1), F.char_length(text) - ORDER)
-    each = pages.select("page_id", F.col("fit.verdict").alias("side"),
+    held = F.coalesce(F.crc32("url") % 5 == 0, F.lit(False))
+    each = pages.select("page_id", F.when(~held, F.col("fit.verdict")).alias("side"), F.pmod(F.xxhash64("page_id"), F.lit(SPREAD)).alias("part"),
                         F.explode(F.transform(places, lambda i: F.substring(text, i, F.lit(ORDER + 1)))).alias("gram"))
     grams = each.groupBy("gram").agg(*[F.count_if(F.coalesce(F.col("side") == s, F.lit(False))).alias(f"n_{s}") for s in ("allow", "block")])
-    ratios = _gram_ratios(checkpointed(grams))
-    scores = each.join(ratios, "gram").groupBy("page_id").agg(F.avg("ratio").alias("score"))
+    ratios = _gram_ratios(checkpointed(grams)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>")))
+    scores = each.join(ratios, ["gram", "part"]).groupBy("page_id").agg(F.avg("ratio").alias("score"))
     scored = checkpointed(pages.join(scores, "page_id", "left").withColumn("score", F.coalesce("score", F.lit(0.0))))
-    means = scored.agg(*[F.avg(F.when(F.col("fit.verdict") == s, F.col("score"))).alias(s) for s in ("allow", "block")]).first()
-    middle = (means["allow"] + means["block"]) / 2 if None not in tuple(means) else None
+    sides = {(s, h): F.avg(F.when((F.col("fit.verdict") == s) & (held if h else ~held), F.col("score"))) for h in (True, False) for s in ("allow", "block")}
+    means = dict(zip(sides, scored.agg(*sides.values()).first()))
+    known = [(means["allow", h], means["block", h]) for h in (True, False) if None not in (means["allow", h], means["block", h])]
+    trained = None not in (means["allow", False], means["block", False])
+    middle = sum(known[0]) / 2 if trained else None
     by_score = F.when(F.col("score") >= middle, "allow").otherwise("block") if middle is not None else F.lit("allow")
     return scored.select("page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", by_score).alias("verdict"),
                          F.when(F.col("fit").isNull(), F.col("score")).alias("score"))

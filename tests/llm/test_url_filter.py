@@ -1,3 +1,9 @@
+import math
+import statistics
+import zlib
+
+import pytest
+
 from quoteflow.llm.queries import URL_RULES
 from quoteflow.llm.url_filter import judge_urls
 
@@ -36,5 +42,40 @@ def test_undecided_urls_follow_the_models(spark):
     assert found[300] == "allow" and found[301] == "block"
 
 
+def _brute_force(urls, verdicts):
+    """Scores of the held-back and undecided URLs by counting, and the threshold."""
+    padded = ["\x02" * 3 + u.lower() + "\x03" for u in urls]
+    grams = [[u[i: i + 4] for i in range(len(u) - 3)] for u in padded]
+    held = [zlib.crc32(u.encode()) % 5 == 0 for u in urls]
+    symbols = len({g[-1] for own in grams for g in own}) + 1
+
+    def chance(side, gram):
+        p = 1 / symbols
+        for order in range(4):
+            context = gram[3 - order: 3]
+            after = [g for own, v, h in zip(grams, verdicts, held) if v == side and not h for g in own if g[3 - order: 3] == context]
+            # Followers are told apart with all characters before them.
+            kinds = len(set(after))
+            p = (sum(g[3 - order:] == gram[3 - order:] for g in after) + (kinds + 1) * p) / (len(after) + kinds + 1)
+        return p
+
+    ratio = {g: math.log(chance("allow", g)) - math.log(chance("block", g)) for g in {g for own in grams for g in own}}
+    scores = [sum(ratio[g] for g in own) / len(own) for own in grams]
+    mean = lambda side: statistics.mean(s for s, v, h in zip(scores, verdicts, held) if h and v == side)
+    return scores, (mean("allow") + mean("block")) / 2
+
+
+def test_scores_equal_a_plain_count(spark):
+    urls = [f"http://{'ab'[i % 2]}{i}.{'com' if i % 3 else 'net/es'}/{i * 7}" for i in range(40)] + ["http://b1.org/7", "http://a2.org/es/É", "x"]
+    rows = list(enumerate(urls))
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), URL_RULES).collect()}
+    best = [_expected(u)[2] for u in urls]
+    scores, middle = _brute_force(urls, [b and b[1] for b in best])
+    for i, score in enumerate(scores):
+        if best[i] is None:
+            assert found[i].score == pytest.approx(score, abs=1e-9)
+            assert found[i].verdict == ("allow" if score >= middle else "block")
+
+
 def test_no_rows(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
