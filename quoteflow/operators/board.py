@@ -21,8 +21,8 @@ from quoteflow.functions import (
     pct_change,
     prediction_error,
 )
-from quoteflow.operators.ticks import dense_grid, number_snapshots, placed, resample, with_snapshots
-from quoteflow.operators.trend import rolling_step_fits, step_fit_columns, step_prediction
+from quoteflow.operators.ticks import dense_grid, fill_snapshots, number_snapshots, resample, with_snapshots
+from quoteflow.operators.trend import line_from_sums, predict_at, rolling_step_fits, step_fit_columns, step_prediction
 
 BOARD_COLUMNS = [
     "feed", "coin_id", "bucket_start", "previous", "actual", "pct_change",
@@ -161,48 +161,31 @@ def rolling_forecast(ticks: DataFrame, cap: int = 50, step_s: int = BUCKET_SECON
 
     A coin's window content only changes at *events*: a priced snapshot
     (a point enters) and the snapshot ``cap`` steps after it (the point
-    leaves).  Window sums are computed on the sparse event rows (at most
-    twice the priced points) and carried forward over the dense grid with a
-    running ``last`` frame, which Spark evaluates incrementally, so the dense
-    grid never pays for a ``cap``-row frame per row.
+    leaves).  So lines are fitted on the sparse event rows only (at most
+    twice the priced points), and each holds for the feed's snapshots up to
+    the coin's next event.
     """
     res = resample(ticks, step_s, with_counts=False)
-    series = series_from_resampled(res).select("feed", "coin_id", "snapshot_no", "x", "price")
     enters = F.struct("snapshot_no", "x", "price")
     leaves = F.struct((F.col("snapshot_no") + cap).alias("snapshot_no"), F.lit(None).cast("bigint").alias("x"),
                       F.lit(None).cast("double").alias("price"))
     events = (
-        series.select("feed", "coin_id", F.inline(F.array(enters, leaves)))
-        .groupBy("feed", "coin_id", "snapshot_no")
-        .agg(F.max("x").alias("x"), F.max("price").alias("price"))
+        series_from_resampled(res)
+        .select("feed", "coin_id", "origin", "n_snapshots", F.inline(F.array(enters, leaves)))
+        .where(F.col("snapshot_no") <= F.col("n_snapshots"))
     )
-    sums = rolling_step_fits(events, cap, prefixes=("cur_",))
-    carried = ["cur_n", "cur_sx", "cur_sxx", "cur_sy", "cur_sxy"]
-    at_events = sums.select("feed", "coin_id", "snapshot_no", F.struct(*carried).alias("_w"),
-                            F.lit(0).alias("_grid"))
-    snaps = number_snapshots(res).select("feed", "bucket", "snapshot_no", "origin")
-    coins = placed(res).select("feed", "coin_id").distinct()
-    grid = snaps.join(coins, "feed").select("feed", "coin_id", "snapshot_no", "bucket", "origin",
-                                            F.lit(1).alias("_grid"))
-    # Events and grid rows meet in one window: at each snapshot the event row sorts first, so
-    # a grid row carries the sums of the latest event at or before it, without a join.
-    running = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no", "_grid").rowsBetween(
-        Window.unboundedPreceding, 0)
-    filled = (
-        grid.unionByName(at_events, allowMissingColumns=True)
-        .withColumn("_w", F.last("_w", ignorenulls=True).over(running))
-        .where(F.col("_grid") == 1)
-        .withColumn("x", F.col("bucket") - F.col("origin"))
-    )
-    filled = filled.select("*", *[F.coalesce(F.col(f"_w.{c}"), F.lit(0)).alias(c) for c in carried])
-    cols = step_fit_columns("cur_", F.col("origin"), step_s)
-    return filled.select(
+    fits = rolling_step_fits(events, cap, prefixes=("cur_",))
+    mean_x, _, slope = line_from_sums(*[F.col(f"cur_{c}") for c in ("n", "sx", "sxx", "sy", "sxy")])
+    line = step_fit_columns("cur_", F.col("origin"), step_s)
+    lines = fits.select("feed", "coin_id", "snapshot_no", "n_snapshots", "origin", mean_x.alias("_mean_x"),
+                        slope.alias("_step_slope"), *[c.alias(name) for name, c in line.items()])
+    fitted = F.col("snapshot_no") >= F.col("marked_no")
+    target = F.col("bucket") - F.col("origin") + 1
+    return fill_snapshots(lines, number_snapshots(res)).select(
         "feed", "coin_id", bucket_start("bucket", step_s).alias("bucket_start"),
-        cols["n_points"].alias("n_points"),
-        cols["mean_epoch"].alias("mean_epoch"),
-        cols["mean_price"].alias("mean_price"),
-        cols["slope"].alias("slope"),
-        step_prediction("cur_", F.col("x") + 1).alias("next_prediction"),
+        F.when(fitted, F.col("n_points")).otherwise(0).alias("n_points"),
+        *[F.when(fitted, F.col(c)).alias(c) for c in ("mean_epoch", "mean_price", "slope")],
+        F.when(fitted, predict_at(F.col("_mean_x"), F.col("mean_price"), F.col("_step_slope"), target)).alias("next_prediction"),
     )
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import BUCKET_SECONDS, bucket_of, bucket_start, usable_price
 
+#: Snapshots whose steps travel as one row when a feed's grid is filled.
+SNAPSHOT_BLOCK = 256
+
 
 def usable_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks with a price that is neither null nor NaN (zero prices stay)."""
@@ -102,12 +105,43 @@ def number_snapshots(resampled: DataFrame) -> DataFrame:
     # the steps are joined to, so that its shuffle is reused and ticks are read only once.
     steps = placed(resampled).select("feed", "bucket").distinct()
     by_time = Window.partitionBy("feed").orderBy("bucket")
-    whole = Window.partitionBy("feed")
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return steps.select(
         "feed", "bucket", F.row_number().over(by_time).cast("bigint").alias("snapshot_no"), F.lag("bucket").over(by_time).alias("prev_bucket"),
         F.min("bucket").over(whole).alias("origin"), F.count("*").over(whole).alias("n_snapshots"))
 
 
+def fill_snapshots(marks: DataFrame, snapshots: DataFrame, block: int = SNAPSHOT_BLOCK) -> DataFrame:
+    """A row for every snapshot of a feed and each of its coins, with the coin's latest mark at or before it.
+
+    ``marks`` has feed, coin_id, n_snapshots, snapshot_no and what the mark says; ``snapshots`` is
+    ``number_snapshots`` of the feeds.  Adds bucket, and marked_no, the mark's own place.  Snapshots before
+    a coin's first mark carry that one, so there marked_no is greater than snapshot_no.
+
+    Only marks are shuffled and sorted: each stands for the run of snapshots up to the next one, and meets
+    their steps in blocks of ``block`` snapshots, so the full grid first exists in the rows returned.
+    """
+    by_coin = Window.partitionBy("feed", "coin_id").orderBy("snapshot_no")
+    # Places count from 0 here, and a run ends before _to.
+    runs = marks.select(
+        "*", F.when(F.lag("snapshot_no").over(by_coin).isNull(), 0).otherwise(F.col("snapshot_no") - 1).alias("_from"),
+        F.coalesce(F.lead("snapshot_no").over(by_coin) - 1, F.col("n_snapshots")).alias("_to"),
+    ).where("_from < _to").withColumnRenamed("snapshot_no", "marked_no")
+    pieces = runs.withColumn("_block", F.explode(F.sequence(
+        F.floor(F.col("_from") / block), F.floor((F.col("_to") - 1) / block))))
+    steps = snapshots.groupBy("feed", F.floor((F.col("snapshot_no") - 1) / block).alias("_block")).agg(
+        F.sort_array(F.collect_list("bucket")).alias("_steps"))
+    begin = F.greatest(F.col("_from") - F.col("_block") * block, F.lit(0))
+    end = F.least(F.col("_to") - F.col("_block") * block, F.lit(block))
+    kept = [c for c in runs.columns if c not in ("_from", "_to")]
+    return (
+        pieces.join(steps, ["feed", "_block"])
+        .select(*kept, (F.col("_block") * block + begin + 1).alias("_first"),
+                F.posexplode(F.slice("_steps", (begin + 1).cast("int"), (end - begin).cast("int"))).alias("_place", "bucket"))
+        .withColumn("snapshot_no", F.col("_first") + F.col("_place")).drop("_first", "_place")
+    )
+
+
 def dense_grid(resampled: DataFrame) -> DataFrame:
     """Snapshots x coins per feed, with a null price where a coin has no tick.
 
