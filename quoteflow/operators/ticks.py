@@ -149,13 +149,9 @@ def dense_grid(resampled: DataFrame) -> DataFrame:
     count snapshots, not ticks.  Its size per feed is snapshots x coins, both
     bounded (by the time span and the coin dimension).
     """
-    snaps, resampled = number_snapshots(resampled), placed(resampled)
-    coins = resampled.select("feed", "coin_id").distinct()
-    prices = resampled.select("feed", "coin_id", "bucket", "price")
-    return (
-        snaps.join(coins, "feed")
-        .join(prices, ["feed", "coin_id", "bucket"], "left")
-    )
+    prices = with_snapshots(resampled).select("feed", "coin_id", "snapshot_no", "n_snapshots", "price")
+    filled = fill_snapshots(prices, number_snapshots(resampled))
+    return filled.withColumn("price", F.when(F.col("snapshot_no") == F.col("marked_no"), F.col("price"))).drop("marked_no")
 
 
 def lookback_ticks(ticks: DataFrame, as_of, minutes: int = 245) -> DataFrame:

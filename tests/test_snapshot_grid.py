@@ -33,7 +33,7 @@ def test_every_snapshot_holds_the_latest_mark_of_each_coin(spark, block):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("query", [board.rolling_forecast])
+@pytest.mark.parametrize("query", [board.rolling_forecast, board.dense_snapshot_grid])
 def test_the_full_grid_is_neither_shuffled_nor_sorted(spark, query):
     plan = query(ticks(spark))._jdf.queryExecution().executedPlan().toString()
     filled = plan.split("Generate ")[0]
